@@ -19,8 +19,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+(_[0-9]+)*$"
 _DIGITS = r"[0-9]+(_[0-9]+)*"
 NUMBER_PATTERN = rf"^[+-]?(({_DIGITS})(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?$"
 # Plain date: four digits, then two groups of one or two digits, each
-# optionally after '/' or '-'.  Greedy, no calendar check.
-DATE_PATTERN = r"^([0-9]{4})[/-]?([0-9]{1,2})[/-]?([0-9]{1,2})$"
+# optionally after '/' or '-'.  Greedy, no calendar check.  Digits are any
+# Unicode decimal digits and pass through unchanged, as the feeds' date rule
+# has always read them.
+DATE_PATTERN = r"(?U)^(\d{4})[/-]?(\d{1,2})[/-]?(\d{1,2})$"
 # Japanese era date such as R06.05.12; era letter, year of era, month, day.
 ERA_PATTERN = r"^([RrHh])([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})$"
 # First Gregorian year of each era letter: Reiwa 2019, Heisei 1989.

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
 
-# (?U) makes \s the Unicode White_Space class, which includes U+3000.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space stripped from cell edges: the Unicode White_Space characters
+# (U+3000 included) plus the separators U+001C..U+001F, the same set that
+# Python's str.strip() removes.
+WS_CLASS = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
+    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+)
+_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
 # Characters XML 1.0 does not allow in a document.
 _XML_ILLEGAL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
 
