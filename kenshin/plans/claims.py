@@ -13,7 +13,10 @@ from kenshin.functions.text import blank, fold_digits, folder_of, strip_ws
 from kenshin.operators import render
 from kenshin.operators.lookups import oid_catalog
 from kenshin.operators.validity import checkup_claim_status, guidance_claim_status
+from kenshin.operators.quarantine import stored, write_documents
+from kenshin.plans import sql_text as q
 from kenshin.plans.common import nz
+from kenshin.session import run_folder
 from kenshin.sources.tables import read_feed
 
 # Root given to a guidance claim id that has an extension but no root.
@@ -101,7 +104,7 @@ def render_checkup_claims(df: DataFrame, catalog: dict) -> DataFrame:
     )
 
 
-def checkup_claim_documents_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkup_claim_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cc08 document per distinct checkup claim row, with status and reason."""
     df = render_checkup_claims(checked_checkup_claims(spark, data_dir), oid_catalog(spark, data_dir))
     return df.select(
@@ -110,6 +113,26 @@ def checkup_claim_documents_frame(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def checkup_claim_documents(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Render, check and write cc08 documents under ``CLAIMS/``; one row per distinct feed row."""
+    table = stored(spark, checkup_claim_frame(spark, data_dir), "checkup_claim_documents")
+    write_documents(spark, table, out_root or run_folder(spark, "checkup_claim_documents-files"), "CLAIMS")
+    return table
+
+
+def document_xml_sink(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write one UTF-8 file per checkup claim document; returns the paths of the valid ones.
+
+    Invalid documents are written as ``.invalid.xml`` beside them and not
+    returned.  Rewriting gives the same files.
+    """
+    root = out_root or run_folder(spark, "document_xml_sink")
+    table = stored(spark, checkup_claim_frame(spark, data_dir), "document_xml_sink-docs")
+    write_documents(spark, table, root, "CLAIMS")
+    return table.filter(F.col("status") == "valid").select(
+        F.concat_ws("/", "submission_id", F.lit("CLAIMS"), "file_name").alias("path"), "doc_id")
+
+
 def render_guidance_claims(df: DataFrame, catalog: dict, creation_time: str = DEFAULT_CREATION_TIME,
                            default_root: str = GUIDANCE_DEFAULT_ROOT) -> DataFrame:
     """Add ``submission_id``, ``file_name``, ``document_root`` and the gc08 ``xml``."""
@@ -138,8 +161,8 @@ def render_guidance_claims(df: DataFrame, catalog: dict, creation_time: str = DE
     )
 
 
-def guidance_claim_documents_frame(spark: SparkSession, data_dir: str,
-                                   creation_time: str = DEFAULT_CREATION_TIME) -> DataFrame:
+def guidance_claim_frame(spark: SparkSession, data_dir: str,
+                         creation_time: str = DEFAULT_CREATION_TIME) -> DataFrame:
     """One gc08 document per distinct guidance claim row, with status."""
     df = render_guidance_claims(checked_guidance_claims(spark, data_dir),
                                 oid_catalog(spark, data_dir), creation_time)
@@ -150,6 +173,14 @@ def guidance_claim_documents_frame(spark: SparkSession, data_dir: str,
     )
 
 
+def guidance_claim_documents(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                             creation_time: str = DEFAULT_CREATION_TIME) -> DataFrame:
+    """Render, check and write gc08 documents under ``CLAIMS/``; one row per distinct feed row."""
+    table = stored(spark, guidance_claim_frame(spark, data_dir, creation_time), "guidance_claim_documents")
+    write_documents(spark, table, out_root or run_folder(spark, "guidance_claim_documents-files"), "CLAIMS")
+    return table
+
+
 def guidance_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guidance provider and level: programmes and point totals."""
     df = checked_guidance_claims(spark, data_dir)
@@ -161,8 +192,8 @@ def guidance_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("programmes"),
-            F.sum("points_completed_value").alias("points_completed"),
-            F.sum("points_intended_value").alias("points_intended"),
+            F.coalesce(F.sum("points_completed_value"), F.lit(0)).cast("bigint").alias("points_completed"),
+            F.coalesce(F.sum("points_intended_value"), F.lit(0)).cast("bigint").alias("points_intended"),
             F.count_if(unparsed).alias("unparsed"),
         )
     )
@@ -208,3 +239,78 @@ def results_claims_id_agreement(spark: SparkSession, data_dir: str) -> DataFrame
         claim_only.unionByName(result_only)
         .groupBy("provider", "side").agg(F.count(F.lit(1)).alias("patients"))
     )
+
+
+def _t(c: str) -> str:
+    return q.trim(c)
+
+
+# Checkup claims with parsed amounts, reason and status, in DuckDB SQL.
+CHECKED_CHECKUP_CLAIMS_SQL = f"""
+(SELECT *, CASE WHEN reason IS NULL THEN 'valid' ELSE 'invalid' END AS status FROM (
+  SELECT *,
+    CASE WHEN doc_rows >= 2 THEN 'duplicate'
+         WHEN doc_key = '' OR {q.unsafe('doc_key')} THEN 'bad_id'
+         WHEN NOT (regexp_matches({_t('insurer_no')}, '^[0-9]{{1,8}}$')
+                   AND regexp_matches({_t('checkup_org_code')}, '^[0-9]{{10}}$')
+                   AND regexp_matches({_t('claim_type_code')}, '^[1-5]$')
+                   AND ({_t('commission_type_code')} = '' OR regexp_matches({_t('commission_type_code')}, '^[1-2]$'))
+                   AND {_t('copayment_type_code')} <> '') THEN 'bad_code'
+         WHEN NOT (coalesce(cost BETWEEN 0 AND 999999999, false)
+                   AND coalesce(copay BETWEEN 0 AND 999999999, false)
+                   AND coalesce(claim BETWEEN 0 AND 999999999, false)
+                   AND ({_t('total_points')} = '' OR coalesce(points BETWEEN 0 AND 9999, false))) THEN 'bad_amount'
+    END AS reason
+  FROM (SELECT *, count(*) OVER (PARTITION BY doc_key) AS doc_rows,
+               {q.int_value('total_cost')} AS cost, {q.int_value('copayment_amount')} AS copay,
+               {q.int_value('claim_amount')} AS claim, {q.int_value('total_points')} AS points
+        FROM (SELECT *, {_t('doc_id')} AS doc_key FROM {q.distinct_rows('checkup_claims')}))))
+"""
+
+INSURER_CLAIM_TOTALS_SQL = f"""
+SELECT {_t('insurer_no')} AS insurer_no, count(*) AS valid_claims, sum(claim) AS claim_total,
+       sum(cost) AS cost_total
+FROM {CHECKED_CHECKUP_CLAIMS_SQL} WHERE status = 'valid' GROUP BY 1
+"""
+
+PROVIDER_CLAIM_TOTALS_SQL = f"""
+SELECT {_t('checkup_org_code')} AS checkup_org_code, strftime(received_at, '%Y-%m') AS month,
+       count(*) AS claims, sum(claim) AS claim_total, sum(cost) AS cost_total
+FROM {CHECKED_CHECKUP_CLAIMS_SQL} WHERE status = 'valid' GROUP BY 1, 2
+"""
+
+CHECKUP_CLAIM_STATUS_SQL = f"""
+SELECT doc_id, source_file, line_no, {q.folder('source_file')} AS submission_id,
+       'cs_' || doc_key || '.xml' AS file_name, status, reason, claim AS claim_amount
+FROM {CHECKED_CHECKUP_CLAIMS_SQL}
+"""
+
+CLAIM_AMOUNT_CONSISTENCY_SQL = f"""
+SELECT source_file, line_no, doc_id, claim - (cost - copay) AS difference
+FROM (SELECT *, {q.int_value('total_cost')} AS cost, {q.int_value('copayment_amount')} AS copay,
+             {q.int_value('claim_amount')} AS claim FROM {q.distinct_rows('checkup_claims')})
+WHERE cost IS NOT NULL AND copay IS NOT NULL AND claim IS NOT NULL AND claim <> cost - copay
+"""
+
+_PATIENT = q.fold(q.trim("patient_mrn"))
+RESULTS_CLAIMS_ID_AGREEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT {_t('author_institution_id')} AS provider, {_PATIENT} AS patient
+           FROM checkup_results WHERE {_PATIENT} <> ''),
+     c AS (SELECT DISTINCT {_t('checkup_org_code')} AS provider, {_PATIENT} AS patient
+           FROM checkup_claims WHERE {_PATIENT} <> '')
+SELECT provider, side, count(*) AS patients FROM (
+  SELECT provider, 'claim_only' AS side FROM (SELECT * FROM c EXCEPT SELECT * FROM r)
+  UNION ALL
+  SELECT provider, 'result_only' AS side FROM (SELECT * FROM r EXCEPT SELECT * FROM c))
+GROUP BY 1, 2
+"""
+
+GUIDANCE_SESSION_TOTALS_SQL = f"""
+SELECT {_t('guidance_org_code')} AS guidance_org_code, {_t('guidance_level_code')} AS guidance_level_code,
+       count(*) AS programmes,
+       coalesce(sum(CASE WHEN {q.blank('points_completed')} THEN 0 ELSE {q.int_value('points_completed')} END), 0)
+         AS points_completed,
+       coalesce(sum({q.int_value('points_intended')}), 0) AS points_intended,
+       count(*) FILTER (WHERE {q.int_error('points_completed')} OR {q.int_error('points_intended')}) AS unparsed
+FROM {q.distinct_rows('guidance_claims')} GROUP BY 1, 2
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -34,27 +36,49 @@ def build_session(master: str = "local[*]", app: str = "kenshin", **conf: str) -
 
 
 def ensure_conf(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs need on an existing session."""
+    """Apply the runtime settings the jobs need on an existing session, and
+    make this package importable by the session's Python workers."""
     for k, v in DEFAULT_CONF.items():
         try:
             spark.conf.set(k, v)
         except Exception:  # static or locked settings keep their value
             pass
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark context.
+
+    Python tasks (file writers, archive readers) run package code on the
+    executors; this is the in-process equivalent of ``--py-files``.  Skipped
+    when the package is already importable there by installation.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_kenshin_shipped", False):
+        return
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="kenshin-pkg-")) / "kenshin.zip"
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*.py")):
+            zf.write(f, str(f.relative_to(pkg.parent)))
+        for f in sorted(pkg.rglob("*.sql")):
+            zf.write(f, str(f.relative_to(pkg.parent)))
+    sc.addPyFile(str(out))
+    sc._kenshin_shipped = True
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir``; if unset, takes a fresh local folder and
-    registers it, which is only suitable for single-machine runs.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
+    when neither is set -- a laptop or a test run -- is a fresh local folder
+    taken and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="kenshin-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kenshin.functions.text import strip_ws
+from kenshin.session import ensure_conf
 
 # The four feed tables and the document kind each one produces.
 FEED_KINDS = {
@@ -26,6 +27,9 @@ ROW_KEY = ["source_file", "line_no"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of ``data_dir``; also applies the session settings jobs rely on
+    (UTC session time zone, adaptive execution)."""
+    ensure_conf(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -24,12 +24,9 @@ def spark() -> SparkSession:
     s = build_session("local[*]", "kenshin-tests", **{
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="kenshin-test-ckpt-"),
     })
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="kenshin-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
 
 
