@@ -27,14 +27,14 @@ DEFAULT_CREATION_TIME = "20250401000000+0000"
 PATIENT_SKETCH_LG_K = 14
 
 
-def checked_checkup_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_checkup_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """Distinct checkup claim rows with parsed amounts, reason and status."""
-    return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims"))
+    return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims", feed))
 
 
-def checked_guidance_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_guidance_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """Distinct guidance claim rows with parsed values and status."""
-    return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims"))
+    return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims", feed))
 
 
 def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +104,9 @@ def render_checkup_claims(df: DataFrame, catalog: dict) -> DataFrame:
     )
 
 
-def checkup_claim_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkup_claim_frame(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """One cc08 document per distinct checkup claim row, with status and reason."""
-    df = render_checkup_claims(checked_checkup_claims(spark, data_dir), oid_catalog(spark, data_dir))
+    df = render_checkup_claims(checked_checkup_claims(spark, data_dir, feed), oid_catalog(spark, data_dir))
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "status", "reason",
         F.col("claim_amount_value").alias("claim_amount"), "xml",
@@ -162,9 +162,9 @@ def render_guidance_claims(df: DataFrame, catalog: dict, creation_time: str = DE
 
 
 def guidance_claim_frame(spark: SparkSession, data_dir: str,
-                         creation_time: str = DEFAULT_CREATION_TIME) -> DataFrame:
+                         creation_time: str = DEFAULT_CREATION_TIME, feed: DataFrame | None = None) -> DataFrame:
     """One gc08 document per distinct guidance claim row, with status."""
-    df = render_guidance_claims(checked_guidance_claims(spark, data_dir),
+    df = render_guidance_claims(checked_guidance_claims(spark, data_dir, feed),
                                 oid_catalog(spark, data_dir), creation_time)
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "document_root", "status",

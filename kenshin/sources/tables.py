@@ -21,6 +21,34 @@ FEED_KINDS = {
     "guidance_claims": "gc08",
 }
 
+# Columns of each feed table, in order.
+FEED_COLUMNS = {
+    "checkup_results": [
+        "doc_id", "source_file", "line_no", "received_at", "doc_creation_date", "patient_mrn",
+        "patient_insurance_no", "patient_family_name", "patient_given_name", "patient_gender_csv",
+        "patient_birth_date", "author_institution_id", "custodian_institution_id", "checkup_start_date",
+        "checkup_end_date", "height_cm", "weight_kg", "waist_cm", "systolic_bp", "diastolic_bp", "hba1c",
+        "ldl_chol", "hgb_val", "rbc_val", "urine_protein", "smoking_status_code",
+    ],
+    "guidance_records": [
+        "doc_id", "source_file", "line_no", "received_at", "doc_creation_date", "patient_mrn",
+        "patient_insurance_no", "patient_family_name", "patient_given_name", "patient_gender_csv",
+        "patient_birth_date", "author_institution_id", "custodian_institution_id", "guidance_program_name",
+        "guidance_start_date", "guidance_end_date", "hg_classification_code", "initial_interview_points",
+        "bhv_change_stage",
+    ],
+    "checkup_claims": [
+        "doc_id", "source_file", "line_no", "received_at", "patient_mrn", "checkup_org_code", "insurer_no",
+        "copayment_type_code", "claim_type_code", "commission_type_code", "total_points", "total_cost",
+        "copayment_amount", "claim_amount",
+    ],
+    "guidance_claims": [
+        "doc_id", "source_file", "line_no", "received_at", "doc_id_root", "patient_mrn", "guidance_org_code",
+        "insurer_no", "guidance_level_code", "timing_code", "copayment_type_code", "points_completed",
+        "points_intended", "total_cost", "copayment_amount", "claim_amount",
+    ],
+}
+
 # Key of a feed row: a delivered file and a data line in it.  Rows equal on
 # this key are copies of one line delivered twice.
 ROW_KEY = ["source_file", "line_no"]
@@ -38,9 +66,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(ROW_KEY)
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed table with copies removed and ``doc_key`` (trimmed doc_id) added."""
-    df = distinct_rows(read_table(spark, data_dir, name))
+def read_feed(spark: SparkSession, data_dir: str, name: str, feed: DataFrame | None = None) -> DataFrame:
+    """A feed table with copies removed and ``doc_key`` (trimmed doc_id) added.
+
+    ``feed`` replaces the stored table with rows of the same shape (for
+    example rows ingested from delivered files).
+    """
+    df = distinct_rows(feed if feed is not None else read_table(spark, data_dir, name))
     return df.withColumn("doc_key", strip_ws("doc_id"))
 
 
