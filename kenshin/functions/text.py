@@ -22,6 +22,13 @@ WS_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 _EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters as a plain set, for Spark's trim(str, chars), which
+# strips them from both ends without a regular expression.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # Characters XML 1.0 does not allow in a document.
 _XML_ILLEGAL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
 
@@ -32,7 +39,7 @@ def _c(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (U+3000 included)."""
-    return F.regexp_replace(_c(c), _EDGE_WS, "")
+    return F.trim(_c(c), F.lit(WS_CHARS))
 
 
 def fold_digits(c: Column | str) -> Column:

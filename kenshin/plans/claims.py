@@ -81,9 +81,12 @@ def claim_amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def render_checkup_claims(df: DataFrame, catalog: dict) -> DataFrame:
-    """Add ``submission_id``, ``file_name`` and the cc08 ``xml`` to checked claims."""
-    xml = render.checkup_claim(catalog, {
+def render_checkup_claims(df: DataFrame, catalog: dict | None) -> DataFrame:
+    """Add ``submission_id``, ``file_name`` and the cc08 ``xml`` to checked claims.
+
+    Without a catalog the ``xml`` column is null (jobs that only count).
+    """
+    xml = F.lit(None).cast("string") if catalog is None else render.checkup_claim(catalog, {
         "doc_id": F.col("doc_key"),
         "mrn": nz("patient_mrn"),
         "org": nz("checkup_org_code"),
@@ -104,9 +107,11 @@ def render_checkup_claims(df: DataFrame, catalog: dict) -> DataFrame:
     )
 
 
-def checkup_claim_frame(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
+def checkup_claim_frame(spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
+                        with_xml: bool = True) -> DataFrame:
     """One cc08 document per distinct checkup claim row, with status and reason."""
-    df = render_checkup_claims(checked_checkup_claims(spark, data_dir, feed), oid_catalog(spark, data_dir))
+    cat = oid_catalog(spark, data_dir) if with_xml else None
+    df = render_checkup_claims(checked_checkup_claims(spark, data_dir, feed), cat)
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "status", "reason",
         F.col("claim_amount_value").alias("claim_amount"), "xml",
@@ -133,12 +138,15 @@ def document_xml_sink(spark: SparkSession, data_dir: str, out_root: str | None =
         F.concat_ws("/", "submission_id", F.lit("CLAIMS"), "file_name").alias("path"), "doc_id")
 
 
-def render_guidance_claims(df: DataFrame, catalog: dict, creation_time: str = DEFAULT_CREATION_TIME,
+def render_guidance_claims(df: DataFrame, catalog: dict | None, creation_time: str = DEFAULT_CREATION_TIME,
                            default_root: str = GUIDANCE_DEFAULT_ROOT) -> DataFrame:
-    """Add ``submission_id``, ``file_name``, ``document_root`` and the gc08 ``xml``."""
+    """Add ``submission_id``, ``file_name``, ``document_root`` and the gc08 ``xml``.
+
+    Without a catalog the ``xml`` column is null (jobs that only count).
+    """
     root = F.when(blank("doc_id_root"), F.lit(default_root)).otherwise(strip_ws("doc_id_root"))
     df = df.withColumn("document_root", root)
-    xml = render.guidance_claim(catalog, {
+    xml = F.lit(None).cast("string") if catalog is None else render.guidance_claim(catalog, {
         "document_root": F.col("document_root"),
         "doc_id": F.col("doc_key"),
         "org": nz("guidance_org_code"),
@@ -162,10 +170,11 @@ def render_guidance_claims(df: DataFrame, catalog: dict, creation_time: str = DE
 
 
 def guidance_claim_frame(spark: SparkSession, data_dir: str,
-                         creation_time: str = DEFAULT_CREATION_TIME, feed: DataFrame | None = None) -> DataFrame:
+                         creation_time: str = DEFAULT_CREATION_TIME, feed: DataFrame | None = None,
+                         with_xml: bool = True) -> DataFrame:
     """One gc08 document per distinct guidance claim row, with status."""
-    df = render_guidance_claims(checked_guidance_claims(spark, data_dir, feed),
-                                oid_catalog(spark, data_dir), creation_time)
+    cat = oid_catalog(spark, data_dir) if with_xml else None
+    df = render_guidance_claims(checked_guidance_claims(spark, data_dir, feed), cat, creation_time)
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "document_root", "status",
         F.col("points_completed_value").cast("int").alias("points_completed"),

@@ -62,8 +62,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): repeated deliveries count once."""
-    return df.dropDuplicates(ROW_KEY)
+    """One row per (source_file, line_no): repeated deliveries count once.
+
+    Rows equal on the key are whole copies, so a plain ``distinct`` removes
+    them; unlike a keyed ``dropDuplicates`` (a sort-based aggregate over
+    ``first`` of every string column) it runs as a hash aggregate.
+    """
+    return df.distinct()
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, feed: DataFrame | None = None) -> DataFrame:
