@@ -323,3 +323,24 @@ SELECT {_t('guidance_org_code')} AS guidance_org_code, {_t('guidance_level_code'
        count(*) FILTER (WHERE {q.int_error('points_completed')} OR {q.int_error('points_intended')}) AS unparsed
 FROM {q.distinct_rows('guidance_claims')} GROUP BY 1, 2
 """
+
+
+GUIDANCE_CLAIM_FIELDS_SQL = f"""
+SELECT doc_id, source_file, line_no, {q.folder('source_file')} AS submission_id, 'gs_' || doc_key || '.xml' AS file_name,
+       CASE WHEN {q.blank('doc_id_root')} THEN 'GUIDANCE_DEFAULT' ELSE {_t('doc_id_root')} END AS document_root,
+       CASE WHEN doc_key <> '' AND NOT {q.unsafe('doc_key')} AND doc_rows = 1
+                 AND regexp_matches({_t('insurer_no')}, '^[0-9]{{1,8}}$')
+                 AND regexp_matches({_t('guidance_org_code')}, '^[0-9]{{10}}$')
+                 AND regexp_matches({_t('guidance_level_code')}, '^[1-4]$')
+                 AND regexp_matches({_t('timing_code')}, '^[1-5]$')
+                 AND coalesce(done BETWEEN 0 AND 9999, false) AND coalesce(planned BETWEEN 0 AND 9999, false)
+                 AND coalesce(cost BETWEEN 0 AND 999999999, false) AND coalesce(copay BETWEEN 0 AND 999999999, false)
+                 AND coalesce(claim BETWEEN 0 AND 999999999, false)
+            THEN 'valid' ELSE 'invalid' END AS status,
+       CAST(done AS INT) AS points_completed, claim AS claim_amount
+FROM (SELECT *, count(*) OVER (PARTITION BY doc_key) AS doc_rows,
+             CASE WHEN {q.blank('points_completed')} THEN 0 ELSE {q.int_value('points_completed')} END AS done,
+             {q.int_value('points_intended')} AS planned, {q.int_value('total_cost')} AS cost,
+             {q.int_value('copayment_amount')} AS copay, {q.int_value('claim_amount')} AS claim
+      FROM (SELECT *, {_t('doc_id')} AS doc_key FROM {q.distinct_rows('guidance_claims')}))
+""".replace("'GUIDANCE_DEFAULT'", f"'{GUIDANCE_DEFAULT_ROOT}'")
