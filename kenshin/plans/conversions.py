@@ -344,3 +344,24 @@ def convert_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     qv, qe = parse_boolean(F.col("quality").cast("string"))
     tv, te = parse_boolean(F.col("toxic").cast("string"))
     return df.select("doc_id", qv.alias("quality"), tv.alias("toxic"), (qe | te).alias("error"))
+
+
+_ERR_KIND = {"number": q.num_error, "integer": q.int_error, "date": q.date_error}
+RULE_ERROR_CAPTURE_SQL = f"""
+SELECT source_file, line_no,
+       list_filter([{", ".join(
+           f"CASE WHEN {_ERR_KIND[k](f)} THEN {{'rule_index': {i}, 'field': '{f}'}} END"
+           for i, (f, k) in enumerate(CHECKUP_CONVERSION_RULES, start=1))}], lambda x: x IS NOT NULL) AS errors,
+       true AS rendered
+FROM checkup_results
+"""
+
+PANEL_GROUPING_SQL = f"""
+SELECT source_file, line_no, CASE WHEN len(c) > 0 THEN 'COMP' END AS panel_type,
+       CASE WHEN len(c) > 0 THEN c END AS components
+FROM (SELECT source_file, line_no,
+             list_filter([{", ".join(
+                 f"{{'code': '{code}', 'value': CASE WHEN NOT {q.blank(col)} THEN {q.trim(col)} END, 'unit': '{unit}'}}"
+                 for col, code, unit in PANEL_COMPONENTS)}], lambda x: x.value IS NOT NULL) AS c
+      FROM checkup_results)
+"""
