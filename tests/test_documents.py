@@ -8,7 +8,7 @@ import xml.etree.ElementTree as ET
 import pytest
 
 from conftest import assert_matches_sql
-from kenshin.plans import claims, results
+from kenshin.plans import claims, documents, results
 
 CASES = [
     (lambda s, d: results.checkup_result_frame(s, d, with_xml=False).drop("xml"), results.CHECKUP_RESULT_FIELDS_SQL),
@@ -35,3 +35,23 @@ def test_fields_match_sql(spark, request, which, case):
 def test_every_document_parses(spark, odd, frame, root):
     for r in frame(spark, odd).select("xml").collect():
         assert ET.fromstring(r["xml"].encode("utf-8")).tag == root
+
+
+
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_collection_and_totals_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_matches_sql(documents.union_documents(spark, d), d, documents.UNION_DOCUMENTS_SQL)
+    assert_matches_sql(documents.conversion_stats(spark, d), d, documents.CONVERSION_STATS_SQL)
+    totals = documents.submission_index_summary(spark, d, run_date="20250401")
+    assert_matches_sql(totals.select("submission_id", "sender", "record_count", "subject_count", "claim_total"),
+                       d, documents.SUBMISSION_TOTALS_SQL)
+    rows = totals.collect()
+    assert all(r["cost_total"] == r["claim_total"] == r["payment_total"] for r in rows)
+    for r in rows:
+        ix = ET.fromstring(r["index_xml"].encode("utf-8"))
+        count = ix.find("{https://www.mhlw.go.jp/stf/seisakunitsuite/bunya/0000161103.html}totalRecordCount")
+        assert int(count.get("value")) == r["record_count"]
+        ET.fromstring(r["summary_xml"].encode("utf-8"))
