@@ -1,8 +1,8 @@
 """Code lookups: per-row joins to small reference tables, and the OID catalog.
 
-Per-row lookups are left joins.  The reference table is broadcast only after
-its row count is checked against a limit; a larger table falls back to a
-shuffle join chosen by Catalyst.  Lookups with a constant key (object
+Per-row lookups are left joins.  The reference table is broadcast only when
+the optimizer's size estimate of it is within a limit (no job runs for the
+check); a larger table falls back to a shuffle join chosen by Catalyst.  Lookups with a constant key (object
 identifiers in the catalog) resolve once on the driver into literals, since
 the key is the same for every row.
 """
@@ -15,16 +15,27 @@ from pyspark.sql import functions as F
 from kenshin.sources.tables import lookup_table
 
 OID_CATALOG = "$oid_catalog$"
-# Largest reference table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest reference table (bytes, as the optimizer estimates it) that is
+# broadcast to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # Largest catalog resolved into literals on the driver.
 CATALOG_ROW_LIMIT = 10_000
 
+_catalogs: dict[tuple[str, str], dict[str, str | None]] = {}
 
-def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` when it has at most ``limit`` rows, else leave it alone."""
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs); a large number when unknown."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
+def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``dim`` when its estimated size is within ``limit``, else leave the
+    join strategy to Catalyst (a shuffle join, with adaptive skew handling)."""
+    return F.broadcast(dim) if estimated_bytes(dim) <= limit else dim
 
 
 def join_lookup(
@@ -61,11 +72,18 @@ def join_lookup(
 
 
 def oid_catalog(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
-    """The reserved catalog of symbolic names to object identifiers."""
-    rows = lookup_table(spark, data_dir, OID_CATALOG).limit(CATALOG_ROW_LIMIT + 1).collect()
-    if len(rows) > CATALOG_ROW_LIMIT:
-        raise ValueError("OID catalog is larger than a constant lookup should be")
-    return {r["code"]: r["value"] for r in rows}
+    """The reserved catalog of symbolic names to object identifiers.
+
+    A small fixed table: read once per application and table folder, with
+    its size checked.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _catalogs:
+        rows = lookup_table(spark, data_dir, OID_CATALOG).limit(CATALOG_ROW_LIMIT + 1).collect()
+        if len(rows) > CATALOG_ROW_LIMIT:
+            raise ValueError("OID catalog is larger than a constant lookup should be")
+        _catalogs[key] = {r["code"]: r["value"] for r in rows}
+    return dict(_catalogs[key])
 
 
 def oid(catalog: dict[str, str | None], name: str) -> Column:
