@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kenshin.operators import rules as R
 from kenshin.operators import xml as X
-from kenshin.operators.lookups import oid, oid_catalog
+from kenshin.operators.lookups import oid_catalog
 from kenshin.plans.common import nz
 from kenshin.functions.convert import parse_integer
 from kenshin.sources.tables import read_table
@@ -125,9 +125,9 @@ def typed_value_render(spark: SparkSession, data_dir: str) -> DataFrame:
     amount, _ = parse_integer("claim_amount")
     return df.select(
         "source_file", "line_no",
-        X.ii("patientId", oid(cat, "patientIdMrnRootOid"), nz("patient_mrn")).alias("patient_id"),
-        X.ii("insurerId", None, nz("insurer_no")).alias("insurer_id"),
-        X.cd("claimType", nz("claim_type_code"), oid(cat, "claimTypeCodeSystem")).alias("claim_type"),
-        X.int_value("totalPoints", points).alias("total_points"),
-        X.money("claimAmount", amount).alias("claim_amount"),
+        X.ii("patientId", cat.get("patientIdMrnRootOid"), nz("patient_mrn")).column().alias("patient_id"),
+        X.ii("insurerId", None, nz("insurer_no")).column().alias("insurer_id"),
+        X.cd("claimType", nz("claim_type_code"), cat.get("claimTypeCodeSystem")).column().alias("claim_type"),
+        X.int_value("totalPoints", points).column().alias("total_points"),
+        X.money("claimAmount", amount).column().alias("claim_amount"),
     )
