@@ -17,14 +17,17 @@ MAX_AMOUNT = 999_999_999
 MAX_POINTS = 9_999
 
 
-def with_doc_rows(df: DataFrame) -> DataFrame:
+def with_doc_rows(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Add ``doc_rows``: how many distinct rows share the row's ``doc_key``.
 
     An aggregate joined back rather than a window, so a hot key (for example
     the blank id) is pre-aggregated map-side and the join can be split by
-    adaptive skew handling instead of landing in one task.
+    adaptive skew handling instead of landing in one task.  ``keys`` (one
+    ``doc_key`` per distinct row, see ``sources.tables.feed_keys``) lets the
+    count read only the key columns.
     """
-    counts = df.groupBy("doc_key").agg(F.count(F.lit(1)).alias("doc_rows"))
+    counts = (keys if keys is not None else df.select("doc_key")) \
+        .groupBy("doc_key").agg(F.count(F.lit(1)).alias("doc_rows"))
     return df.join(counts, on="doc_key", how="left")
 
 
@@ -41,12 +44,12 @@ def _t(name: str) -> Column:
     return strip_ws(F.col(name))
 
 
-def checkup_claim_status(df: DataFrame) -> DataFrame:
+def checkup_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Checks of a checkup settlement row.
 
     Order of reasons: duplicate, bad_id, bad_code, bad_amount.
     """
-    df = with_doc_rows(df)
+    df = with_doc_rows(df, keys)
     amounts = {}
     for c in ["total_cost", "copayment_amount", "claim_amount", "total_points"]:
         v, e = parse_integer(c)
@@ -77,9 +80,9 @@ def checkup_claim_status(df: DataFrame) -> DataFrame:
     )
 
 
-def guidance_claim_status(df: DataFrame) -> DataFrame:
+def guidance_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Checks of a guidance settlement row; blank completed points count as 0."""
-    df = with_doc_rows(df)
+    df = with_doc_rows(df, keys)
     for c in ["total_cost", "copayment_amount", "claim_amount", "points_intended", "points_completed"]:
         v, e = parse_integer(c)
         df = df.withColumn(f"{c}_value", v).withColumn(f"{c}_error", e)

@@ -17,7 +17,7 @@ from kenshin.operators.quarantine import stored, write_documents
 from kenshin.plans import sql_text as q
 from kenshin.plans.common import nz
 from kenshin.session import run_folder
-from kenshin.sources.tables import read_feed
+from kenshin.sources.tables import feed_keys, read_feed
 
 # Root given to a guidance claim id that has an extension but no root.
 GUIDANCE_DEFAULT_ROOT = "1.2.392.200119.6.1.GC.DEFAULT"
@@ -29,12 +29,14 @@ PATIENT_SKETCH_LG_K = 14
 
 def checked_checkup_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """Distinct checkup claim rows with parsed amounts, reason and status."""
-    return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims", feed))
+    return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims", feed),
+                                feed_keys(spark, data_dir, "checkup_claims", feed))
 
 
 def checked_guidance_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """Distinct guidance claim rows with parsed values and status."""
-    return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims", feed))
+    return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims", feed),
+                                 feed_keys(spark, data_dir, "guidance_claims", feed))
 
 
 def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:

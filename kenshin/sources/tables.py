@@ -81,6 +81,17 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, feed: DataFrame | N
     return df.withColumn("doc_key", strip_ws("doc_id"))
 
 
+def feed_keys(spark: SparkSession, data_dir: str, name: str, feed: DataFrame | None = None) -> DataFrame:
+    """``doc_key`` of every distinct feed row, read from the key columns only.
+
+    The row key determines the row, so distinct ``(source_file, line_no,
+    doc_id)`` triples are the distinct rows; counting ids needs no other
+    column.
+    """
+    df = feed if feed is not None else read_table(spark, data_dir, name)
+    return df.select(*ROW_KEY, "doc_id").distinct().select(strip_ws("doc_id").alias("doc_key"))
+
+
 def lookup_table(spark: SparkSession, data_dir: str, lookup_name: str) -> DataFrame:
     """Rows ``(code, value, label)`` of one named lookup in ``code_lookups``."""
     return (
