@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kenshin.functions import convert
-from kenshin.functions.text import blank, strip_ws
+from kenshin.functions.text import blank
 
 ERROR_TYPE = "struct<rule_index:int,rule_type:string,field:string,message:string>"
 

@@ -10,7 +10,6 @@ observation and the blood panel.  It runs as one projection over the table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kenshin.operators import rules as R
 from kenshin.operators import xml as X
