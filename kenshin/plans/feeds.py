@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kenshin.operators.quarantine import stored
 from kenshin.session import local_path, run_folder
 from kenshin.sinks.files import write_bytes_atomically
-from kenshin.sources.feed_files import FILE_COLUMNS, decode, file_records, file_report, parse
+from kenshin.sources.feed_files import FILE_COLUMNS, decode, file_record_maps, file_records, file_report, parse
 from kenshin.sources.tables import read_table
 
 # Feed table of each delivery profile, and of each path folder for files
@@ -119,17 +119,11 @@ def ingested_records(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Kept data lines of loadable files: file metadata, feed and a ``record`` map.
 
     The map goes from lower-cased header name to trimmed cell; for a name
-    that repeats in a header the last cell wins.
+    that repeats in a header the last cell wins.  Each file is parsed once.
     """
-    ensure_map_last_wins(spark)
-    rep = file_report(files).filter(F.col("decoded"))
-    rep = rep.filter(F.array_contains(lower_names(F.col("header")), KEY_COLUMN)).select("file_id", "header")
-    recs = file_records(files)
-    meta = files.select("file_id", "file_path", "profile", "received_at")
-    df = recs.join(rep, "file_id").join(meta, "file_id")
-    record = F.map_from_arrays(lower_names(F.col("header")), F.col("cells"))
+    df = file_record_maps(files, KEY_COLUMN)
     return df.select("file_id", F.col("file_path").alias("source_file"), "line_no", "received_at",
-                     feed_of(F.col("profile"), F.col("file_path")).alias("feed"), record.alias("record"))
+                     feed_of(F.col("profile"), F.col("file_path")).alias("feed"), "record")
 
 
 def feed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +134,6 @@ def feed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, ingested_records(spark, _files(spark, data_dir)), "feed_file_ingest")
 
 
-def ensure_map_last_wins(spark: SparkSession) -> None:
-    """Repeated header names keep their last cell, as a dict built from the row would."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-
-
 def as_feed_table(records: DataFrame, feed: str, columns: list[str]) -> DataFrame:
     """Records of one feed in that feed table's shape: keys, then the named columns as text.
 

@@ -10,7 +10,9 @@ inside one read.  Two views come out:
 * a report, one row per file: status, header, counts of kept, comment and
   ragged lines;
 * records, one row per kept data line: ``file_id``, ``line_no`` (kept-line
-  ordinal from 1) and trimmed cells.
+  ordinal from 1) and trimmed cells;
+* record maps, one row per kept data line of every loadable file, header
+  name to cell, with the file's metadata -- parsed once, for ingest.
 
 A file that does not decode (bad bytes) stops nothing; it is reported.
 """
@@ -131,3 +133,39 @@ _REPORT_ARROW = pa.schema([("file_id", pa.int64()), ("encoding", pa.string()), (
                            ("header", pa.list_(pa.string())), ("rows", pa.int64()),
                            ("comment_lines", pa.int64()), ("ragged_lines", pa.int64())])
 _RECORD_ARROW = pa.schema([("file_id", pa.int64()), ("line_no", pa.int64()), ("cells", pa.list_(pa.string()))])
+
+
+RECORD_MAP_SCHEMA = ("file_id bigint, file_path string, profile string, received_at timestamp_ntz, "
+                     "line_no bigint, record map<string,string>")
+_RECORD_MAP_ARROW = pa.schema([("file_id", pa.int64()), ("file_path", pa.string()), ("profile", pa.string()),
+                               ("received_at", pa.timestamp("us")), ("line_no", pa.int64()),
+                               ("record", pa.map_(pa.string(), pa.string()))])
+
+
+def file_record_maps(files: DataFrame, key_column: str = "doc_id") -> DataFrame:
+    """One row per kept data line of every loadable file, parsed once.
+
+    A file loads when it decodes and its lower-cased header names hold
+    ``key_column``.  ``record`` maps lower-cased header names to trimmed
+    cells; for a name repeated in a header the last cell wins.  The file's
+    path, profile and arrival time ride along, so no join back is needed.
+    """
+    def run(batches):
+        for batch in batches:
+            out = {k: [] for k in ["file_id", "file_path", "profile", "received_at", "line_no", "record"]}
+            for f in _files(batch):
+                _, text = decode(f["content"], f["declared_encoding"])
+                if text is None:
+                    continue
+                header, records, _, _ = parse(text, f["delimiter"], bool(f["has_header"]), f["column_names"])
+                names = [h.lower() for h in (header or [])]
+                if key_column not in names:
+                    continue
+                for n, rec in enumerate(records, start=1):
+                    out["file_id"].append(f["file_id"]), out["file_path"].append(f["file_path"])
+                    out["profile"].append(f["profile"]), out["received_at"].append(f["received_at"])
+                    out["line_no"].append(n), out["record"].append(list(dict(zip(names, rec)).items()))
+            yield pa.RecordBatch.from_pydict(out, schema=_RECORD_MAP_ARROW)
+
+    cols = FILE_COLUMNS + ["file_path", "profile", "received_at"]
+    return files.select(*cols).mapInArrow(run, RECORD_MAP_SCHEMA)
