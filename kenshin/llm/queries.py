@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kenshin.llm import language, packing, pieces, quality, sharding
+from kenshin.llm import language, near_duplicates, packing, pieces, quality, sharding
 from kenshin.llm.staging import stored
 from kenshin.sources.tables import read_table
 
@@ -57,3 +57,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.fit(docs.filter(_part(4) != 2))
     return language.identify(docs.select("doc_id", "text", (_part(4) == 2).alias("held_out")), models).select(
         "doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, of which the one with the smallest id is kept."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
