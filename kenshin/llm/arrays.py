@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _RNG = np.random.Generator(np.random.PCG64(20240401))
-_BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -110,27 +110,13 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Word
     after[:-1] = inside
     after[offsets] = False  # nor has its last byte one behind it
     end = np.flatnonzero(inside & ~after[1:]) + 1
-    sums = window_sums(_BYTE_VALUES[_LOWER[data] if lower else data])
+    sums = window_sums(BYTE_VALUES[_LOWER[data] if lower else data])
     return Words(window_hash(sums, start, end), start, end, np.searchsorted(start, offsets))
 
 
-def byte_sums(data: np.ndarray) -> np.ndarray:
-    """Prefix sums for fingerprints of byte windows."""
-    return window_sums(_BYTE_VALUES[data])
-
-
 def window_starts(first: np.ndarray, length: int) -> np.ndarray:
     """Start of every window of ``length`` items that lies within one document."""
     count = np.maximum(np.diff(first) - length + 1, 0)
     total = int(count.sum())
     return np.arange(total) + np.repeat(first[:-1] - (np.cumsum(count) - count), count)
 
-
-def runs(mask_start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal runs covered by windows of ``length`` that start at sorted positions."""
-    if not len(mask_start):
-        return mask_start, mask_start
-    new = np.ones(len(mask_start), bool)
-    new[1:] = mask_start[1:] > mask_start[:-1] + length
-    a = np.flatnonzero(new)
-    return mask_start[a], mask_start[np.append(a[1:], len(mask_start)) - 1] + length

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kenshin.llm import language, near_duplicates, packing, pieces, quality, sharding
+from kenshin.llm import language, near_duplicates, packing, pieces, quality, repeated_bytes, repeated_passages, sharding
 from kenshin.llm.staging import stored
 from kenshin.sources.tables import read_table
 
@@ -62,3 +62,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, of which the one with the smallest id is kept."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"), 400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier document has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    left = repeated_passages.remove_repeated_passages(docs, 13)
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), quality.SPACES, " " * 6), " "), "")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
