@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kenshin.llm.arrays import mix, slices, text_bytes, window_hash, window_starts, window_sums, words_of
 from kenshin.llm.components import components
-from kenshin.llm.staging import stored
+from kenshin.llm.staging import in_small_batches, stored
 
 #: Words in a shingle, and the least similarity of a link in percent.
 SHINGLE, SIMILAR = 5, 75
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     id reachable over links, and ``kept`` marks the document that has it.  A
     document without words, or with a null text, is linked with nothing.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     sketched = stored(docs.mapInArrow(
         _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands binary, odd binary"), "sketches")
     sets = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kenshin.llm.arrays import BYTE_VALUES
-from kenshin.llm.segments import group_spans, merged, repeat_candidates, with_spans
+from kenshin.llm.segments import group_spans, merged, places, repeat_candidates, with_spans
 from kenshin.llm.suffixes import repeated
 
 #: Bytes of the strings whose fingerprint anchors a window, and segments in a group.
@@ -24,10 +24,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of bytes covered by a string of ``length`` bytes that also starts elsewhere, by document and group."""
 
     def search(table: pa.Table) -> pa.Table:
-        content = table.column("content").combine_chunks()
-        coded = content.dictionary_encode()  # copies of a segment are sorted once
-        which, texts = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        texts, which, doc, start = places(table)  # copies of a segment are sorted once
         size = np.array([len(t) for t in texts])
         first = np.concatenate([[0], np.cumsum(size)])
         windows = size - length + 1

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from kenshin.llm.arrays import text_bytes, words_of
 from kenshin.llm.fm_index import FMIndex
-from kenshin.llm.segments import group_spans, merged, repeat_candidates, with_spans
+from kenshin.llm.segments import group_spans, merged, places, repeat_candidates, with_spans
 
 #: Words whose fingerprint anchors a window, and segments in a shard.
 GRAM, SHARD_SEGMENTS = 6, 30_000
@@ -47,9 +47,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of words covered by a window that also starts in an earlier document, by document and shard."""
 
     def search(table: pa.Table) -> pa.Table:
-        coded = table.column("content").combine_chunks().dictionary_encode()  # copies are indexed once
-        which, texts = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        texts, which, doc, start = places(table)  # copies are indexed once
         size = np.array([len(t) // 8 for t in texts])
         first_doc = np.full(len(texts), np.iinfo(np.int64).max)
         np.minimum.at(first_doc, which, doc)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kenshin.llm.arrays import slices, text_bytes, window_hash, window_starts, window_sums
+from kenshin.llm.arrays import mix, slices, text_bytes, window_hash, window_starts, window_sums
+from kenshin.llm.staging import in_small_batches
 
 #: Bits of the anchor bitmap, and tables that share them: 16 MB in all.
 FILTER_BITS, FILTER_PARTS = 27, 64
@@ -54,11 +55,13 @@ def cut(values: np.ndarray, first: np.ndarray, length: int, gram: int) -> tuple[
     new = np.ones(len(starts), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
     begin = np.flatnonzero(new)
-    return grams[anchor[begin]], starts[begin], starts[np.append(begin[1:], len(starts)) - 1]
+    # Anchors have small fingerprints; mixed, they spread evenly again.
+    return mix(grams[anchor[begin]] + np.uint64(1)), starts[begin], starts[np.append(begin[1:], len(starts)) - 1]
 
 
 def repeated_anchors(docs: DataFrame, units: Units, length: int, gram: int) -> tuple[np.ndarray, int]:
     """Bitmap of the anchors that occur twice or more, and how many segments they have."""
+    docs = in_small_batches(docs)
     shift = np.uint64(64 - FILTER_BITS)
     per_part = 1 << (FILTER_BITS - FILTER_PARTS.bit_length() + 1)
 
@@ -102,7 +105,7 @@ def repeated_anchors(docs: DataFrame, units: Units, length: int, gram: int) -> t
 
 def repeat_candidates(docs: DataFrame, units: Units, length: int, gram: int, content: Callable[[np.ndarray, np.ndarray], np.ndarray],
                       group_segments: int) -> DataFrame:
-    """Segments whose anchor occurs elsewhere: ``bucket``, ``doc_id``, ``start`` and ``content``.
+    """Segments whose anchor occurs elsewhere: ``bucket``, ``content`` and its places, ``doc_ids`` and ``starts``.
 
     ``content`` gives the bytes or values to carry for the units.  All segments
     with one anchor have one bucket; buckets have about ``group_segments``.
@@ -124,22 +127,38 @@ def repeat_candidates(docs: DataFrame, units: Units, length: int, gram: int, con
             size = carried.itemsize
             raw = memoryview(np.ascontiguousarray(carried)).cast("B") if len(carried) else b""
             doc = np.searchsorted(first, begin, "right") - 1
+            # Text that repeats itself gives the same segment again and again: send it once with all its places.
+            _, one, which = np.unique(window_hash(window_sums(values), begin, last + length), return_index=True, return_inverse=True)
+            order = np.argsort(which, kind="stable")
+            offsets = pa.array(np.append(0, np.cumsum(np.bincount(which, minlength=len(one)))), pa.int32())
+            lists = lambda x: pa.ListArray.from_arrays(offsets, pa.array(x[order], pa.int64()))
             yield pa.RecordBatch.from_arrays([
-                pa.array((anchor % buckets).astype(np.int64)), pa.array(b.column("doc_id").to_numpy()[doc]),
-                pa.array(begin - first[doc]),
-                pa.array([raw[size * a : size * (z + length)] for a, z in zip(begin.tolist(), last.tolist())], pa.binary()),
-            ], ["bucket", "doc_id", "start", "content"])
+                pa.array((anchor[one] % buckets).astype(np.int64)), lists(b.column("doc_id").to_numpy()[doc]), lists(begin - first[doc]),
+                pa.array([raw[size * a : size * (z + length)] for a, z in zip(begin[one].tolist(), last[one].tolist())], pa.binary()),
+            ], ["bucket", "doc_ids", "starts", "content"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long, start long, content binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "bucket long, doc_ids array<long>, starts array<long>, content binary")
+
+
+def places(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct contents of a group, and for each place its content's index, document and start."""
+    coded = table.column("content").combine_chunks().dictionary_encode()
+    docs = table.column("doc_ids").combine_chunks()
+    which = np.repeat(coded.indices.to_numpy(), docs.value_lengths().to_numpy())
+    return coded.dictionary.to_pylist(), which, docs.flatten().to_numpy(), table.column("starts").combine_chunks().flatten().to_numpy()
 
 
 def group_spans(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
-    """A row per document with its spans as begin, end, begin, end, ..."""
-    order = np.argsort(doc, kind="stable")
-    doc, pairs = doc[order], np.stack([begin[order], end[order]], axis=1).ravel()
-    at = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-    offsets = np.append(at, len(doc)) * 2
-    return pa.table({"doc_id": pa.array(doc[at], pa.int64()),
+    """A row per document with the maximal runs of its spans as begin, end, begin, end, ..."""
+    order = np.lexsort((begin, doc))
+    ids, nth = np.unique(doc[order], return_inverse=True)
+    begin, end = begin[order] + (nth << 40), end[order] + (nth << 40)  # documents lie far apart on one line
+    reach = np.maximum.accumulate(end)
+    new = np.flatnonzero(np.append(True, begin[1:] > reach[:-1])[: len(begin)])
+    last = np.append(new[1:], len(begin))[: len(new)] - 1
+    pairs = np.stack([begin[new], reach[last]], axis=1).ravel() & ((1 << 40) - 1)
+    offsets = np.append(0, np.cumsum(np.bincount(nth[new], minlength=len(ids)))) * 2
+    return pa.table({"doc_id": pa.array(ids, pa.int64()),
                      "spans": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pairs, pa.int64()))})
 
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""Intermediate tables in the shared checkpoint folder, and the size of task batches."""
 
 from __future__ import annotations
 
@@ -16,3 +16,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Let tasks hand rows to Python in batches of a few MB, however long the texts are."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    return df
