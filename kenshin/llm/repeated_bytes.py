@@ -13,7 +13,7 @@ from kenshin.llm.segments import group_spans, merged, places, repeat_candidates,
 from kenshin.llm.suffixes import repeated
 
 #: Bytes of the strings whose fingerprint anchors a window, and segments in a group.
-GRAM, GROUP_SEGMENTS = 128, 6_000
+GRAM, GROUP_SEGMENTS = 128, 2_500
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from kenshin.llm.fm_index import FMIndex
 from kenshin.llm.segments import group_spans, merged, places, repeat_candidates, with_spans
 
 #: Words whose fingerprint anchors a window, and segments in a shard.
-GRAM, SHARD_SEGMENTS = 6, 30_000
+GRAM, SHARD_SEGMENTS = 6, 10_000
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
