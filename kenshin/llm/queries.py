@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kenshin.llm import language, near_duplicates, packing, pieces, quality, repeated_bytes, repeated_passages, sharding
+from kenshin.llm import language, near_duplicates, packing, pieces, pitman_yor, quality, repeated_bytes, repeated_passages, sharding
 from kenshin.llm.staging import stored
 from kenshin.sources.tables import read_table
 
@@ -76,3 +76,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     left = repeated_passages.remove_repeated_passages(docs, 13)
     words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), quality.SPACES, " " * 6), " "), "")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a language model of six of seven parts of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_part(7) != 2).alias("learn"))
+    return pitman_yor.score(docs).select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
