@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kenshin.llm import language, near_duplicates, packing, pieces, pitman_yor, quality, repeated_bytes, repeated_passages, sharding
+from kenshin.llm import language, near_duplicates, nearest, packing, pieces, pitman_yor, quality, repeated_bytes, repeated_passages, sharding
 from kenshin.llm.staging import stored
 from kenshin.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a language model of six of seven parts of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_part(7) != 2).alias("learn"))
     return pitman_yor.score(docs).select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
