@@ -174,7 +174,8 @@ def calibrate(m: Models, texts: dict[str, list[str]]) -> None:
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE_DOCS) -> Models:
     """Models from at most ``2 * sample`` whole texts per language, chosen by a hash of ``key``.
 
-    Half of them train, half calibrate.  Rows with a null text or language are left out.
+    Half of them train, half calibrate.  Rows with a null text or language are left out;
+    without any others there are no models, and every text is ``und``.
     """
     rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(key).alias("key"))
@@ -186,7 +187,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     for r in picked.toLocalIterator():
         (train if r["n"] % 2 else check).setdefault(r["lang"], []).append(r["text"])
     if not train:
-        raise ValueError("no labelled text to learn from")
+        return Models([], {}, {}, {}, {}, 0.0)
     m = build({k: count_language(v) for k, v in train.items()})
     calibrate(m, check)
     return m
@@ -206,6 +207,11 @@ def identify(df: DataFrame, m: Models, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for b in slices(batches, text, 1 << 20):
+            if not m.languages:
+                none = pa.array(["und"] * b.num_rows), pa.array(np.zeros(b.num_rows)), pa.array(np.ones(b.num_rows, bool))
+                keep = [c for c in b.schema.names if c not in added]
+                yield pa.RecordBatch.from_arrays([*(b.column(c) for c in keep), *none], [*keep, *added])
+                continue
             h, n, has = entropies(m, [t or "" for t in b.column(text).to_pylist()])
             best = h.argmin(axis=1)
             low = h[np.arange(len(h)), best]

@@ -39,7 +39,8 @@ class PieceTable(dict):
     def __missing__(self, part: str) -> tuple[int, str, str]:
         if len(self) >= TABLE_SIZE:
             self.clear()
-        ids = self.model.encode(part[1:])  # the model puts the first marker back
+        # The model puts the first marker back, except before an empty text.
+        ids = self.model.encode(part[1:]) if part[1:] else [self.model.piece_to_id(MARKER)]
         found = self[part] = (len(ids), "".join([f"{i}," for i in ids]), " " + self.model.decode(ids))
         return found
 

@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from kenshin.llm.arrays import text_bytes, words_of
+from kenshin.llm.arrays import slices, text_bytes, words_of
 from kenshin.llm.fm_index import FMIndex
 from kenshin.llm.segments import group_spans, merged, places, repeat_candidates, with_spans
 
 #: Words whose fingerprint anchors a window, and segments in a shard.
-GRAM, SHARD_SEGMENTS = 6, 10_000
+GRAM, SHARD_SEGMENTS = 5, 10_000
+#: Bytes of a word's fingerprint that travel; passages must agree in all their words.
+WORD_BYTES = 6
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +50,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         texts, which, doc, start = places(table)  # copies are indexed once
-        size = np.array([len(t) // 8 for t in texts])
+        size = np.array([len(t) // WORD_BYTES for t in texts])
         first_doc = np.full(len(texts), np.iinfo(np.int64).max)
         np.minimum.at(first_doc, which, doc)
         # Word numbers from 1; a 0 ends every passage.
         first = np.concatenate([[0], np.cumsum(size + 1)])
-        numbers = np.unique(np.frombuffer(b"".join(texts), np.uint64), return_inverse=True)[1] + 1
+        words = np.zeros((size.sum(), 8), np.uint8)
+        words[:, :WORD_BYTES] = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, WORD_BYTES)
+        numbers = np.unique(words.view(np.uint64).ravel(), return_inverse=True)[1] + 1
         text = np.zeros(first[-1], np.int64)
         text[np.arange(size.sum()) + np.repeat(np.arange(len(size)), size)] = numbers
         windows = size - length + 1
@@ -77,7 +81,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return group_spans(np.concatenate([doc[rows], doc[whole]]), np.concatenate([start[rows] + begin[i], start[whole]]),
                            np.concatenate([start[rows] + end[i], start[whole] + size[which[whole]]]))
 
-    found = repeat_candidates(docs, _units, length, GRAM, lambda _, words: words, SHARD_SEGMENTS)
+    found = repeat_candidates(docs, _units, length, GRAM, lambda _, words: words.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES], SHARD_SEGMENTS)
     return found.groupBy("bucket").applyInArrow(search, "doc_id long, spans array<long>")
 
 
@@ -91,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             data, offsets = text_bytes(b.column("text"))
             words = words_of(data, offsets)
             texts, gone = b.column("text").to_pylist(), np.zeros(b.num_rows, np.int64)

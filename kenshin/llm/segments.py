@@ -124,7 +124,7 @@ def repeat_candidates(docs: DataFrame, units: Units, length: int, gram: int, con
             keep = (marked[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
             anchor, begin, last = anchor[keep], begin[keep], last[keep]
             carried = content(data, values)
-            size = carried.itemsize
+            size = carried.nbytes // max(len(carried), 1)
             raw = memoryview(np.ascontiguousarray(carried)).cast("B") if len(carried) else b""
             doc = np.searchsorted(first, begin, "right") - 1
             # Text that repeats itself gives the same segment again and again: send it once with all its places.
