@@ -73,7 +73,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at.astype(np.int64) - int(at[0])
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Rows in pieces of about ``size`` bytes of text, so that temporary arrays stay small."""
     for batch in batches:
         if not batch.num_rows:

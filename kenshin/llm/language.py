@@ -206,7 +206,7 @@ def identify(df: DataFrame, m: Models, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for b in slices(batches, text, 1 << 20):
+        for b in slices(batches, text):
             if not m.languages:
                 none = pa.array(["und"] * b.num_rows), pa.array(np.zeros(b.num_rows)), pa.array(np.ones(b.num_rows, bool))
                 keep = [c for c in b.schema.names if c not in added]

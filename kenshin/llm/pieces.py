@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TABLE_SIZE = 300_000
+TABLE_SIZE = 150_000
 MARKER = "▁"
 _PART = re.compile(" +[^ ]*")
 _tables: dict[str, PieceTable] = {}
