@@ -213,7 +213,10 @@ class RuleSet:
         name = rule.get("lookup_table_name")
         out = rule.get("output_field")
         table = self.lookups.get(name)
-        key = F.coalesce(st.fields.get(out).cast("string") if out in st.fields else F.lit(None).cast("string"),
+        # A field that an earlier rule wrote comes before the input column of the same name.
+        # Without an input field, the target itself holds the key.
+        field = rule.get("input_field") or out
+        key = F.coalesce(st.fields.get(field).cast("string") if field in st.fields else F.lit(None).cast("string"),
                          self._source(st, rule.get("input_field")).cast("string"))
         default = rule.get("default_on_miss")
         mappings = rule.get("output_mappings")

@@ -179,7 +179,7 @@ def guidance_claim_frame(spark: SparkSession, data_dir: str,
     df = render_guidance_claims(checked_guidance_claims(spark, data_dir, feed), cat, creation_time)
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "document_root", "status",
-        F.col("points_completed_value").cast("int").alias("points_completed"),
+        F.col("points_completed_value").try_cast("int").alias("points_completed"),
         F.col("claim_amount_value").alias("claim_amount"), "xml",
     )
 

@@ -62,7 +62,7 @@ def value_range_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     value, _ = parse_number(number_text)
     v = value.cast("double")
     joined = long.join(F.broadcast(items_table(spark)), "column")
-    clamped = F.least(F.greatest(v, F.lit(0.0)), F.col("max_value"))
+    clamped = F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(0.0)), F.col("max_value")))
     flag = (
         F.when((t == "") | t.isin(NOT_PERFORMED), "not_performed")
         .when(t.isin(UNMEASURABLE), "unmeasurable")

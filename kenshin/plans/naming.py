@@ -54,8 +54,9 @@ def official_file_naming(spark: SparkSession, data_dir: str, run_date: str | Non
         strip_ws("checkup_org_code").alias("institution"), strip_ws("insurer_no").alias("insurer"))
     df = serials(df, ["institution"], ["source_file", "line_no"])
     folder = F.concat_ws("_", "institution", "insurer", date, F.lit("0"), F.lit(CATEGORY_CHECKUP))
+    serial = F.col("serial").cast("string")
     file_name = F.concat(F.lit(KIND_LETTERS["cc08"]), F.col("institution"), date,
-                         F.lpad(F.col("serial").cast("string"), 8, "0"), F.lit(".xml"))
+                         F.when(F.length(serial) < 8, F.lpad(serial, 8, "0")).otherwise(serial), F.lit(".xml"))
     return df.select(
         "source_file", "line_no", "doc_id",
         folder.alias("folder_name"), file_name.alias("file_name"),

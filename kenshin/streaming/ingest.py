@@ -23,9 +23,6 @@ from kenshin.functions.text import strip_ws
 
 # Columns kept for the current version of a claim document.
 KEPT = ["source_file", "line_no", "received_at", "claim_amount", "insurer_no"]
-# Repeated deliveries of one line carry the same arrival time; duplicates are
-# looked for within this delay of the newest row seen.
-DEDUP_DELAY = "1 day"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,9 +50,8 @@ def start_ingest(spark: SparkSession, landing_dir: str, changes_dir: str, checkp
     stream = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
-        .withColumn("arrived", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrived", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
+        # Row keys stay in the state for good: without a watermark no row is too late to count.
+        .dropDuplicates(["source_file", "line_no"])
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:

@@ -72,6 +72,15 @@ def test_lookups_single_multi_and_catalog(spark):
     assert all(v[0]["root"] == "1.2.3" and v[0]["u"] == "D" for v in got.values())
 
 
+def test_lookup_key_comes_from_an_earlier_rule(spark):
+    got = _map(spark, [
+        {"rule_type": "default_value", "output_field": "key", "value": "F"},
+        {"rule_type": "default_value", "output_field": "sex", "value": "M"},
+        {"rule_type": "lookup_value", "input_field": "key", "lookup_table_name": "g", "output_field": "sex"},
+    ])
+    assert all(v[0]["sex"] == "2" for v in got.values())
+
+
 def test_concat_split_nested_and_panel(spark):
     got = _map(spark, [
         {"rule_type": "concat", "input_fields": ["a", "absent", "b"], "delimiter": "|", "output_field": "c"},
