@@ -103,11 +103,15 @@ def bmi(weight_kg: Column, height_cm: Column) -> Column:
     """Body mass index to two places; null if an input is null or height is 0.
 
     Inputs are numeric columns (kg, cm).  The quotient is rounded half to even
-    on its shortest decimal form.
+    on its decimal value: 56 kg at 160 cm is 21.875, so 21.88.  Values with
+    more decimal places or digits than any scale shows are divided as doubles.
     """
-    h = height_cm.cast("double") / 100.0
-    q = F.when(h != 0, weight_kg.cast("double") / (h * h))
-    return F.bround(q.cast("decimal(38,18)"), 2).cast("double")
+    w, h = weight_kg.try_cast("decimal(14,6)"), height_cm.try_cast("decimal(9,4)")
+    wd, hd = weight_kg.cast("double"), height_cm.cast("double") / 100.0
+    fits = (w.cast("double") == wd) & (h.cast("double") == height_cm.cast("double"))
+    exact = F.try_divide(w * F.lit(10_000), h * h)
+    rough = F.when(hd != 0, F.try_divide(wd, hd * hd)).try_cast("decimal(38,18)")
+    return F.when(fits, F.bround(exact, 2).cast("double")).otherwise(F.bround(rough, 2).cast("double"))
 
 
 def map_missing(c: Column | str, sentinels: list[str], mapped: Column | None = None) -> Column:

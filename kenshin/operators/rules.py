@@ -47,7 +47,7 @@ SHAPES: dict[str, dict[str, object]] = {
 
 def bmi_function(weight_kg: Column, height_m: Column) -> Column:
     """Body mass index from weight (kg) and height (m), to two places."""
-    return convert.bmi(weight_kg, height_m * 100)
+    return convert.bmi(weight_kg, height_m.try_cast("decimal(18,8)") * 100)
 
 
 def bmi_cm_function(weight_kg: Column, height_cm: Column) -> Column:
@@ -59,10 +59,49 @@ def bmi_cm_function(weight_kg: Column, height_cm: Column) -> Column:
 CALCULATIONS: dict[str, Callable[..., Column]] = {"bmi": bmi_function, "bmi_cm": bmi_cm_function}
 
 
+@dataclass
+class _Object:
+    """A nested object being filled.
+
+    Its leaves stay separate columns until the record is built, so a write to
+    one of them neither repeats nor grows the expressions of the others.
+    """
+
+    leaves: dict[str, Column | _Object]
+    present: Column | None = None  # rows that have the object; None for all
+
+    def column(self) -> Column:
+        whole = F.struct(*[_column(v).alias(k) for k, v in self.leaves.items()])
+        return whole if self.present is None else F.when(self.present, whole)
+
+
+def _column(value: Column | _Object) -> Column:
+    return value.column() if isinstance(value, _Object) else value
+
+
+def _replaced(prev: Column | _Object | None, value: Column | _Object, alive: Column | None) -> Column | _Object:
+    """``value`` in the rows where ``alive`` holds (None: all), ``prev`` in the others."""
+    if alive is None:
+        return value
+    if isinstance(value, _Object):
+        if prev is None:
+            return _Object(value.leaves, alive)
+        if isinstance(prev, _Object) and prev.leaves.keys() == value.leaves.keys():
+            leaves = {k: _replaced(prev.leaves[k], v, alive) for k, v in value.leaves.items()}
+            return _Object(leaves, None if prev.present is None else prev.present | alive)
+    return F.when(alive, _column(value)).otherwise(F.lit(None) if prev is None else _column(prev))
+
+
 @dataclass
 class _State:
-    fields: dict[str, Column] = field(default_factory=dict)
+    fields: dict[str, Column | _Object] = field(default_factory=dict)
     errors: list[Column] = field(default_factory=list)
+    #: Errors that end what they occur in: a branch, or a whole panel.
+    failures: list[Column] = field(default_factory=list)
+
+    def get(self, name: str, default: Column | None = None) -> Column | None:
+        """The output field as a column."""
+        return _column(self.fields[name]) if name in self.fields else default
 
 
 class RuleSet:
@@ -86,33 +125,35 @@ class RuleSet:
 
     def _source(self, st: _State, name: str, source: str = "input") -> Column:
         if source == "output":
-            return st.fields.get(name, F.lit(None).cast("string"))
+            return st.get(name, F.lit(None).cast("string"))
         c = self._input(name)
         return c if c is not None else F.lit(None).cast("string")
 
     # -- writing -------------------------------------------------------------
     @staticmethod
-    def _write(st: _State, target: str, value: Column, alive: Column) -> None:
-        parts = target.split(".")
-        prev = st.fields.get(parts[0])
-        if len(parts) == 1:
-            st.fields[target] = value if prev is None and alive is None else \
-                F.when(alive if alive is not None else F.lit(True), value).otherwise(
-                    prev if prev is not None else F.lit(None))
-            return
-        if prev is None:
+    def _write(st: _State, target: str, value: Column | _Object, alive: Column | None) -> None:
+        first, *path = target.split(".")
+        held = st.fields.get(first)
+        if path and isinstance(held, Column):  # a struct that came whole from the input
+            inner = ".".join(path)
+            st.fields[first] = held.withField(inner, _column(_replaced(held[inner], value, alive)))
             return
-        path = ".".join(parts[1:])
-        updated = prev.withField(path, value)
-        st.fields[parts[0]] = F.when(prev.isNull(), prev).otherwise(
-            updated if alive is None else F.when(alive, updated).otherwise(prev))
-
-    def _error(self, st: _State, failed: Column, index: int, rule: dict, target: str, message: str,
-               alive: Column | None) -> None:
+        fields, name = st.fields, first
+        for part in path:
+            parent = fields.get(name)
+            if not isinstance(parent, _Object):
+                return
+            fields, name = parent.leaves, part
+        fields[name] = _replaced(fields.get(name), value, alive)
+
+    def _error(self, st: _State, failed: Column, index: int, rule: dict, target: str | None, message: str,
+               alive: Column | None) -> Column:
         cond = failed if alive is None else (alive & failed)
-        st.errors.append(F.when(cond, F.struct(
+        error = F.when(cond, F.struct(
             F.lit(index).alias("rule_index"), F.lit(rule.get("rule_type")).alias("rule_type"),
-            F.lit(target).alias("field"), F.lit(message).alias("message"))))
+            F.lit(target).alias("field"), F.lit(message).alias("message")))
+        st.errors.append(error)
+        return error
 
     # -- conditions ----------------------------------------------------------
     def condition(self, st: _State, cond: dict) -> Column:
@@ -154,7 +195,7 @@ class RuleSet:
             if out:
                 v = F.lit(rule.get("value"))
                 if rule.get("input_field"):
-                    prev = st.fields.get(out, F.lit(None))
+                    prev = st.get(out, F.lit(None))
                     c = src if src is not None else F.lit(None).cast("string")
                     v = F.when(blank(c), v).otherwise(prev)
                 self._write(st, out, v, alive)
@@ -176,12 +217,11 @@ class RuleSet:
                     value, err = conv(src)
                     if rule.get("conversion_type") == "to_float":
                         value = value.cast("double")
-                self._error(st, err, index, rule, out, f"{rule.get('conversion_type', 'round')} failed", alive)
-                prev = st.fields.get(out, F.lit(None))
-                self._write(st, out, F.when(err, prev).otherwise(value), alive)
-                if rule.get("_in_branch"):
-                    return (~err) if alive is None else (alive & ~err)
-                return alive
+                message = f"{rule.get('conversion_type', 'round')} failed"
+                st.failures.append(self._error(st, err, index, rule, out, message, alive))
+                good = ~err if alive is None else (alive & ~err)
+                self._write(st, out, value, good)
+                return good if rule.get("_in_branch") else alive
         elif kind == "lookup_value":
             self._lookup(st, rule, alive)
         elif kind == "concat":
@@ -196,7 +236,7 @@ class RuleSet:
         elif kind == "create_nested_object":
             shape = SHAPES.get(rule.get("class_name"))
             if shape is not None and out:
-                self._write(st, out, F.struct(*[F.lit(v).alias(k) for k, v in shape.items()]), alive)
+                self._write(st, out, _Object({k: F.lit(v) for k, v in shape.items()}), alive)
         elif kind == "calculate":
             self._calculate(st, rule, alive, index)
         elif kind == "conditional_mapping":
@@ -206,7 +246,7 @@ class RuleSet:
                 for r in branch:
                     gate = self._apply_one(st, dict(r, _in_branch=True), gate, index)
         elif kind == "entry_relationship_group":
-            self._panel(st, rule, alive)
+            self._panel(st, rule, alive, index)
         return alive
 
     def _lookup(self, st: _State, rule: dict, alive: Column | None) -> None:
@@ -216,7 +256,7 @@ class RuleSet:
         # A field that an earlier rule wrote comes before the input column of the same name.
         # Without an input field, the target itself holds the key.
         field = rule.get("input_field") or out
-        key = F.coalesce(st.fields.get(field).cast("string") if field in st.fields else F.lit(None).cast("string"),
+        key = F.coalesce(st.get(field, F.lit(None)).cast("string"),
                          self._source(st, rule.get("input_field")).cast("string"))
         default = rule.get("default_on_miss")
         mappings = rule.get("output_mappings")
@@ -236,8 +276,7 @@ class RuleSet:
                 if isinstance(default, dict):
                     value = F.when(hit, value).otherwise(F.lit(default.get(attr)).cast("string"))
                 elif "." not in m["target_property"]:
-                    value = F.when(hit, value).otherwise(st.fields.get(m["target_property"], F.lit(None)).cast("string")
-                                                         if m["target_property"] in st.fields else F.lit(None))
+                    value = F.when(hit, value).otherwise(st.get(m["target_property"], F.lit(None)).cast("string"))
                 elif prev is None:
                     continue
                 self._write(st, m["target_property"], value, alive)
@@ -267,28 +306,40 @@ class RuleSet:
                 c = v.cast("double") if dtype == "float" else v
             args[m["param_name"]] = c
         self._error(st, failed, index, rule, out, "calculation input failed", alive)
-        prev = st.fields.get(out, F.lit(None))
-        self._write(st, out, F.when(failed, prev).otherwise(fn(**args)), alive)
+        self._write(st, out, fn(**args), ~failed if alive is None else (alive & ~failed))
 
-    def _panel(self, st: _State, rule: dict, alive: Column | None) -> None:
+    def _panel(self, st: _State, rule: dict, alive: Column | None, index: int) -> None:
+        """Append a panel to its anchor; a row in which a component's rule fails gets an error and no panel."""
         anchor = rule.get("output_field_anchor")
-        if not anchor:
+        parts = [r for comp in rule.get("components", []) for r in comp.get("rules") or []]
+        if not anchor or any(r.get("rule_type") == "entry_relationship_group" for r in parts):
+            message = "a panel cannot hold a panel" if anchor else "no anchor for the panel"
+            st.failures.append(self._error(st, F.lit(True), index, rule, anchor, message, alive))
             return
-        comps = []
+        comps, failures = [], []
         for comp in rule.get("components", []):
             sub_rules = comp.get("rules") or []
             if not sub_rules:
                 continue
-            sub = RuleSet(sub_rules, list(self.inputs), self.lookups, self.calculations).compile()
+            sub = _State()
+            for r in sub_rules:
+                self._apply_one(sub, r, None, index)
+            failures += sub.failures
             if sub.fields:
-                comps.append(sub.fields)
+                comps.append(sub)
+        if failures:
+            first = F.coalesce(*failures)
+            failed = first if alive is None else F.when(alive, first)
+            st.errors.append(failed)
+            st.failures.append(failed)
+            alive = first.isNull() if alive is None else (alive & first.isNull())
         if not comps:
             return
-        names = sorted({k for c in comps for k in c})
+        names = sorted({k for c in comps for k in c.fields})
         structs = [F.struct(*[c.get(n, F.lit(None)).cast("string").alias(n) for n in names]) for c in comps]
         panel = F.struct(F.lit(rule.get("entry_relationship_typeCode", "COMP")).alias("type_code"),
                          F.array(*structs).alias("components"))
-        prev = st.fields.get(anchor)
+        prev = st.get(anchor)
         arr = F.array(panel) if prev is None else F.array_append(F.coalesce(prev, F.array()), panel)
         self._write(st, anchor, arr, alive)
 
@@ -300,7 +351,7 @@ def apply_rules(df: DataFrame, rules: list[dict], lookups: dict[str, dict] | Non
     One output row per input row.  The raw row is kept as ``raw``.
     """
     st = RuleSet(rules, df.columns, lookups).compile()
-    fields = [c.alias(n) for n, c in st.fields.items()]
+    fields = [_column(c).alias(n) for n, c in st.fields.items()]
     rec = F.struct(*fields) if fields else F.struct(F.lit(None).alias("_empty"))
     errors = F.array_compact(F.array(*st.errors)) if st.errors else F.array().cast(f"array<{ERROR_TYPE}>")
     raw = F.struct(*[F.col(f"`{c}`") for c in df.columns])

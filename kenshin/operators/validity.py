@@ -24,11 +24,12 @@ def with_doc_rows(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     the blank id) is pre-aggregated map-side and the join can be split by
     adaptive skew handling instead of landing in one task.  ``keys`` (one
     ``doc_key`` per distinct row, see ``sources.tables.feed_keys``) lets the
-    count read only the key columns.
+    count read only the key columns.  Only repeated ids are joined: they are
+    few, so the join can usually be broadcast and the rows stay where they are.
     """
-    counts = (keys if keys is not None else df.select("doc_key")) \
-        .groupBy("doc_key").agg(F.count(F.lit(1)).alias("doc_rows"))
-    return df.join(counts, on="doc_key", how="left")
+    repeated = (keys if keys is not None else df.select("doc_key")) \
+        .groupBy("doc_key").agg(F.count(F.lit(1)).alias("doc_rows")).filter("doc_rows >= 2")
+    return df.join(repeated, on="doc_key", how="left").withColumn("doc_rows", F.coalesce("doc_rows", F.lit(1)))
 
 
 def id_reason(doc_key: Column, doc_rows: Column) -> tuple[Column, Column]:

@@ -17,7 +17,7 @@ from kenshin.operators.quarantine import stored, write_documents
 from kenshin.plans import sql_text as q
 from kenshin.plans.common import nz
 from kenshin.session import run_folder
-from kenshin.sources.tables import feed_keys, read_feed
+from kenshin.sources.tables import feed_keys, read_feed, read_table
 
 # Root given to a guidance claim id that has an extension but no root.
 GUIDANCE_DEFAULT_ROOT = "1.2.392.200119.6.1.GC.DEFAULT"
@@ -222,7 +222,7 @@ def approx_distinct_patients_per_insurer(spark: SparkSession, data_dir: str,
     so a hot insurer never gathers its patients in one place.  Small counts are
     exact because the sketch keeps its hash list until it fills.
     """
-    df = read_feed(spark, data_dir, "checkup_claims")
+    df = read_table(spark, data_dir, "checkup_claims")  # copies of a row do not change a distinct count
     key = patient_key()
     return (
         df.select(strip_ws("insurer_no").alias("insurer_no"), F.when(key != "", key).alias("k"))
@@ -235,12 +235,12 @@ def results_claims_id_agreement(spark: SparkSession, data_dir: str) -> DataFrame
     """Per provider: patients with claims but no result, and results but no claim."""
     key = patient_key()
     results = (
-        read_feed(spark, data_dir, "checkup_results")
+        read_table(spark, data_dir, "checkup_results")
         .select(strip_ws("author_institution_id").alias("provider"), key.alias("patient"))
         .filter(F.col("patient") != "").distinct()
     )
     claims = (
-        read_feed(spark, data_dir, "checkup_claims")
+        read_table(spark, data_dir, "checkup_claims")
         .select(strip_ws("checkup_org_code").alias("provider"), key.alias("patient"))
         .filter(F.col("patient") != "").distinct()
     )

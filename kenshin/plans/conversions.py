@@ -149,8 +149,7 @@ _W = q.num_value("weight_kg")
 CALCULATE_BMI_SQL = f"""
 SELECT source_file, line_no,
        CASE WHEN NOT error AND h IS NOT NULL AND w IS NOT NULL AND h <> 0
-            THEN CAST(round_even(CAST(CAST(CAST(w AS DOUBLE) / ((CAST(h AS DOUBLE) / 100.0) * (CAST(h AS DOUBLE) / 100.0))
-                 AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS bmi,
+            THEN {q.bmi('w', 'h')} END AS bmi,
        error
 FROM (SELECT *, {_H} AS h, {_W} AS w, ({q.num_error('height_cm')} OR {q.num_error('weight_kg')}) AS error
       FROM checkup_results)

@@ -52,8 +52,8 @@ def value_range_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     ``high``/``low`` (beyond a threshold, or written with an H/L suffix, or
     clamped) and ``normal``.
     """
-    df = read_feed(spark, data_dir, "checkup_results")
     cols = [c for c, *_ in ITEMS]
+    df = read_feed(spark, data_dir, "checkup_results", columns=cols)
     long = df.select("source_file", "line_no", *cols).unpivot(
         ["source_file", "line_no"], cols, "column", "raw")
     t = fold_digits(strip_ws(F.col("raw")))
@@ -87,7 +87,9 @@ def patient_record_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     date, item and row.  Rows without a patient number belong to no person
     and are left out.
     """
-    df = read_feed(spark, data_dir, "checkup_results")
+    df = read_feed(spark, data_dir, "checkup_results", columns=[
+        "received_at", "patient_mrn", "patient_family_name", "patient_given_name", "patient_gender_csv",
+        "patient_birth_date", "checkup_start_date", *[c for c, *_ in ITEMS]])
     df = join_lookup(df, strip_ws("patient_gender_csv"), lookup_table(spark, data_dir, "gender_map"), "gdr")
     key = fold_digits(strip_ws("patient_mrn"))
     start, _ = parse_date("checkup_start_date")

@@ -52,6 +52,15 @@ def num_error(x: str) -> str:
     return f"(NOT {blank(x)} AND {num_value(x)} IS NULL)"
 
 
+def bmi(kg: str, cm: str) -> str:
+    """Body mass index to two places, half to even, in whole-number arithmetic (up to 6 and 4 decimal places)."""
+    w = f"CAST(CAST({kg} AS DECIMAL(20,6)) * 1000000 AS HUGEINT) * 100000000"
+    h = f"CAST(CAST({cm} AS DECIMAL(20,4)) * 10000 AS HUGEINT)"
+    quotient, rest = f"(({w}) // ({h} * {h}))", f"(2 * (({w}) % ({h} * {h})))"
+    up = f"CAST({rest} > {h} * {h} OR ({rest} = {h} * {h} AND {quotient} % 2 = 1) AS INT)"
+    return f"(CAST({quotient} + {up} AS DOUBLE) / 100)"
+
+
 DATE_RE = r"^(\p{Nd}{4})[/-]?(\p{Nd}{1,2})[/-]?(\p{Nd}{1,2})$"
 
 

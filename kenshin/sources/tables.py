@@ -71,13 +71,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, feed: DataFrame | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, name: str, feed: DataFrame | None = None,
+              columns: list[str] | None = None) -> DataFrame:
     """A feed table with copies removed and ``doc_key`` (trimmed doc_id) added.
 
     ``feed`` replaces the stored table with rows of the same shape (for
-    example rows ingested from delivered files).
+    example rows ingested from delivered files).  ``columns`` names what the
+    job needs besides the row key and ``doc_id``: removing copies shuffles
+    every column it sees, so a job that needs few should say so.
     """
-    df = distinct_rows(feed if feed is not None else read_table(spark, data_dir, name))
+    df = feed if feed is not None else read_table(spark, data_dir, name)
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*ROW_KEY, "doc_id", *columns]))
+    df = distinct_rows(df)
     return df.withColumn("doc_key", strip_ws("doc_id"))
 
 

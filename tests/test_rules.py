@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kenshin.functions import convert
 from kenshin.operators import rules as R
 from kenshin.plans import conversions as cv
 
@@ -132,6 +133,56 @@ def test_calculation_from_outputs(spark):
     assert got["1"][0]["bmi"] == 20.76 and "z" not in got["1"][0]
 
 
+def test_body_mass_index_is_rounded_on_its_decimal_value(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    cases = [("56.0", "160"), ("56.7", "180.0"), ("64.98", "190"), ("60", "170.5"), ("0.000001", "0.01")]
+    df = spark.createDataFrame(cases, "w string, h string")
+    for kind in ("decimal(38,12)", "double"):
+        got = [r[0] for r in df.select(convert.bmi(df.w.cast(kind), df.h.cast(kind))).collect()]
+        want = [float((Decimal(w) * 10000 / Decimal(h) ** 2).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+                for w, h in cases]
+        assert got == want and got[0] == 21.88
+
+
+def test_failed_component_discards_its_panel(spark):
+    def panel(source):
+        return {"rule_type": "entry_relationship_group", "output_field_anchor": "panels", "components": [
+            {"rules": [{"rule_type": "data_type_conversion", "input_field": source, "output_field": "v",
+                        "conversion_type": "to_integer"}]}]}
+
+    got = _map(spark, [panel("id"), panel("n")])
+    assert [len(got[k][0]["panels"]) for k in "1234"] == [2, 2, 1, 1]
+    assert got["1"][1] == [] and got["4"][1] == [(2, "data_type_conversion", "v", "to_integer failed")]
+
+
+def test_many_nested_writes_plan_quickly(spark):
+    import time
+
+    start = time.monotonic()
+    rules = [{"rule_type": "create_nested_object", "output_field": "obs", "class_name": "Observation"}]
+    for i in range(100):
+        rules.append({"rule_type": "direct_mapping", "input_field": "n", "output_field": "obs.value"})
+        rules.append({"rule_type": "conditional_mapping",
+                      "condition": {"input_field": "flag", "operator": "equals", "value": str(i % 3)},
+                      "then_rules": [{"rule_type": "default_value", "output_field": f"f{i}", "value": "x"}]})
+    rules += [{"rule_type": "conditional_mapping", "condition": {"input_field": "id", "operator": "equals", "value": "1"},
+               "then_rules": [{"rule_type": "default_value", "output_field": "obs.unit", "value": str(i)}]}
+              for i in range(20)]
+    got = _map(spark, rules)
+    assert got["1"][0]["obs"]["unit"] == "19" and got["2"][0]["obs"]["unit"] is None
+    assert time.monotonic() - start < 30
+
+
+def test_object_made_in_some_rows_only(spark):
+    got = _map(spark, [
+        {"rule_type": "conditional_mapping", "condition": {"input_field": "flag", "operator": "equals", "value": "2"},
+         "then_rules": [{"rule_type": "create_nested_object", "output_field": "code", "class_name": "CD"}]},
+        {"rule_type": "direct_mapping", "input_field": "code", "output_field": "code.code"},
+    ])
+    assert got["1"][0]["code"]["code"] == "M" and got["2"][0]["code"] is None
+
+
 def test_flatten_omits_nulls_and_empty_codes(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     out = R.apply_rules(df, [
