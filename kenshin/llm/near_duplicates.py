@@ -9,8 +9,9 @@
 4. Each group's documents are compared on their full sets, and confirmed links
    are joined to components.
 
-Groups above ``BLOCK`` members are compared in pairs of blocks, so a task's
-memory stays bounded and no link is left out.
+Groups above ``BLOCK`` members, or whose texts and shingle sets take more than
+``BLOCK_BYTES``, are compared in pairs of blocks, so a task's memory stays
+bounded and no link is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SKETCH_BITS = 512
 LEAST_ESTIMATE = 0.53
 #: Members of a bucket or group that one task compares at once.
 BLOCK = 20_000
+#: Bytes of texts and shingle sets that a block of a group has on average.
+BLOCK_BYTES = 64 << 20
 
 _RNG = np.random.Generator(np.random.PCG64(5))
 _TIMES = _RNG.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,6 +81,16 @@ def differing_bits(similarity: float) -> int:
     return int(SKETCH_BITS / 2 * (1 - np.exp(-2 * flips / SKETCH_BITS)))
 
 
+def _sets_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of all rows, made slice by slice so that only the sets stay in memory."""
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for b in slices(table.select(["text"]).to_batches()):
+        found, first = shingle_sets(b.column("text"))
+        hashes.append(found)
+        sizes.append(np.diff(first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in slices(batches):
         hashes, first = shingle_sets(b.column("text"))
@@ -94,9 +107,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, times in enumerate(_TIMES[:2]):
                 sums[i, full] = np.add.reduceat(mix(hashes * times), at[:-1])
         yield pa.RecordBatch.from_arrays(
-            [b.column("doc_id"), pa.array(size), *(pa.array(s.view(np.int64)) for s in sums),
+            [b.column("doc_id"), pa.array(size), pa.array(np.diff(text_bytes(b.column("text"))[1]) + 8 * size), *(pa.array(s.view(np.int64)) for s in sums),
              pa.array(bands, pa.binary()), pa.array(odd, pa.binary())],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd"])
+            ["doc_id", "n_shingles", "held", "set_a", "set_b", "bands", "odd"])
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +121,13 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_blocks(members: DataFrame, key: str) -> DataFrame:
-    """Add ``block``: groups above ``BLOCK`` members are laid out so that every two members share a block."""
-    sizes = members.groupBy(key).count().filter("count > 1").withColumn("_n", F.ceil(F.col("count") / BLOCK).cast("int"))
+    """Add ``block``: large groups are laid out so that every two members share a block.
+
+    A group is large above ``BLOCK`` members or, if members have ``held`` bytes, above ``BLOCK_BYTES`` of them.
+    """
+    held = F.sum("held") if "held" in members.columns else F.lit(0)
+    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("count"), held.alias("_held")).filter("count > 1").withColumn(
+        "_n", F.greatest(F.ceil(F.col("count") / BLOCK), F.ceil(F.col("_held") / BLOCK_BYTES)).cast("int"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("_n")).cast("int")
     return (members.join(sizes.select(key, "_n"), key)
             .withColumn("_own", own)
@@ -141,7 +159,7 @@ def _links(table: pa.Table, exact: bool) -> pa.Table:
         return np.bitwise_count(odd[others] ^ odd[x]).sum(axis=1) <= most
 
     if exact:
-        hashes, first = shingle_sets(table.column("text").combine_chunks())
+        hashes, first = _sets_of(table)
         size = np.diff(first)
 
     def same(x: int, others: np.ndarray) -> np.ndarray:
@@ -178,7 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = in_small_batches(docs.select("doc_id", "text"))
     sketched = stored(docs.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands binary, odd binary"), "sketches")
+        _sketch, "doc_id long, n_shingles long, held long, set_a long, set_b long, bands binary, odd binary"), "sketches")
     sets = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     nodes = sketched.join(sets.select(F.col("node").alias("doc_id")), "doc_id")
     buckets = nodes.select("doc_id", "bands").mapInArrow(_band_keys, "bucket long, doc_id long")
@@ -186,7 +204,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     odd = sketched.select("doc_id", "odd")
     candidates = shared.join(odd, "doc_id").groupBy("block").applyInArrow(_candidate_links, "a long, b long")
     groups = components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    compared = _in_blocks(groups, "group").join(odd, "doc_id").join(docs, "doc_id")
+    members = groups.join(sketched.select("doc_id", "held"), "doc_id")
+    compared = _in_blocks(members, "group").drop("held").join(odd, "doc_id").join(docs, "doc_id")
     confirmed = components(compared.groupBy("block").applyInArrow(_confirmed_links, "a long, b long"))
     found = sets.join(confirmed, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     out = sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
