@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kenshin.llm.arrays import BYTE_VALUES
-from kenshin.llm.segments import group_spans, merged, places, repeat_candidates, with_spans
+from kenshin.llm.segments import group_spans, merged, places, search_repeats, with_spans
 from kenshin.llm.suffixes import repeated
 
 #: Bytes of the strings whose fingerprint anchors a window, and segments in a group.
@@ -41,8 +41,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return group_spans(np.concatenate([doc[rows], doc[whole]]), np.concatenate([start[rows] + begin, start[whole]]),
                            np.concatenate([start[rows] + end, start[whole] + size[which[whole]]]))
 
-    found = repeat_candidates(docs, _units, length, GRAM, lambda data, _: data, GROUP_SEGMENTS)
-    return found.groupBy("bucket").applyInArrow(search, "doc_id long, spans array<long>")
+    return search_repeats(docs, _units, length, GRAM, lambda data, _: data, 1, GROUP_SEGMENTS, search, first_repeats=True)
 
 
 def _runs_by_segment(hits: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from kenshin.llm.arrays import slices, text_bytes, words_of
 from kenshin.llm.fm_index import FMIndex
-from kenshin.llm.segments import group_spans, merged, places, repeat_candidates, with_spans
+from kenshin.llm.segments import group_spans, merged, places, search_repeats, with_spans
 
 #: Words whose fingerprint anchors a window, and segments in a shard.
 GRAM, SHARD_SEGMENTS = 5, 10_000
@@ -81,8 +81,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return group_spans(np.concatenate([doc[rows], doc[whole]]), np.concatenate([start[rows] + begin[i], start[whole]]),
                            np.concatenate([start[rows] + end[i], start[whole] + size[which[whole]]]))
 
-    found = repeat_candidates(docs, _units, length, GRAM, lambda _, words: words.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES], SHARD_SEGMENTS)
-    return found.groupBy("bucket").applyInArrow(search, "doc_id long, spans array<long>")
+    return search_repeats(docs, _units, length, GRAM, lambda _, words: words.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES], WORD_BYTES,
+                          SHARD_SEGMENTS, search, first_repeats=False)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
