@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kenshin.llm import language, near_duplicates, nearest, packing, pieces, pitman_yor, quality, repeated_bytes, repeated_passages, sharding
+from kenshin.llm import (
+    language, near_duplicates, nearest, packing, pieces, pitman_yor, quality, repeated_bytes, repeated_passages, sharding, vector_codes,
+)
 from kenshin.llm.staging import stored
 from kenshin.sources.tables import read_table
 
@@ -88,3 +90,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all vectors, with the error of each and of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    coded = stored(coded, "vector_codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
