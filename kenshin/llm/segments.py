@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kenshin.llm.arrays import mix, slices, text_bytes, window_hash, window_starts, window_sums
-from kenshin.llm.staging import in_small_batches, stored
+from kenshin.llm.staging import in_small_batches, stored, tidy
 
 #: Bits of the anchor bitmap, and tables that share them: 16 MB in all.
 FILTER_BITS, FILTER_PARTS = 27, 64
@@ -99,6 +99,7 @@ def repeated_anchors(docs: DataFrame, units: Units, length: int, gram: int, most
     shift = np.uint64(64 - FILTER_BITS)
     per_part = 1 << (FILTER_BITS - FILTER_PARTS.bit_length() + 1)
 
+    @tidy
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros(0, np.uint32)]
         for b in slices(batches):
@@ -114,6 +115,7 @@ def repeated_anchors(docs: DataFrame, units: Units, length: int, gram: int, most
             [pa.array(np.arange(FILTER_PARTS)), pa.array([x[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
             ["part", "slots"])
 
+    @tidy
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
         for b in batches:
@@ -147,6 +149,7 @@ def is_in(slot: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, frequent: Broadcast) -> np.ndarray:
     """Bitmap, in 64-bit words, of the windows with a frequent anchor that occur twice or more."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
             values, first = units(*text_bytes(b.column("text")))
@@ -201,6 +204,7 @@ def _segments(docs: DataFrame, units: Units, length: int, gram: int, content: Ca
     """Segments with a repeated anchor: the frequent ones, divided, if ``repeats`` is given, and otherwise the rest."""
     buckets = np.uint64(groups)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = shared.value
         for b in slices(batches):
@@ -215,7 +219,7 @@ def _segments(docs: DataFrame, units: Units, length: int, gram: int, content: Ca
                 anchor, begin, last = divide(values, anchor, begin, last, length, gram, repeats.value)
             carried = content(data, values)
             size = carried.nbytes // max(len(carried), 1)
-            raw = memoryview(np.ascontiguousarray(carried)).cast("B") if len(carried) else b""
+            raw = carried.tobytes()  # Arrow never lets go of views that it reads
             doc = np.searchsorted(first, begin, "right") - 1
             # Text that repeats itself gives the same segment again and again: send it once with all its places.
             _, one, which = np.unique(window_hash(window_sums(values), begin, last + length), return_index=True, return_inverse=True)
