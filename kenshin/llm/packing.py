@@ -20,16 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from kenshin.llm.staging import stored
+from kenshin.llm.staging import stored, tidy
 
-TABLE_SIZE = 300_000
+TABLE_SIZE = 600_000
 #: Steps that the search may go back; the best packing found so far is then used.
 MAX_STEPS = 20_000
+#: Punctuation that often ends a word.
+ENDS = (",", ".", ";", ":", "!", "?")
 _tables: dict[int, IdTable] = {}
 
 
 class IdTable(dict):
-    """Word -> its ids as little-endian 32-bit values; starts anew when full."""
+    """Word -> its ids as little-endian 32-bit values; starts anew when full.
+
+    Words that are not in the table yet are tokenised together, many in one
+    text.  The tokenizer drops white space, joins nothing across it and splits
+    punctuation from letters, so a word's ids do not depend on its neighbours,
+    nor on a comma or full stop behind a lower-case letter.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -37,15 +45,49 @@ class IdTable(dict):
         super().__init__()
         self.encode = Tokenizer.from_str(tokenizer).encode
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= TABLE_SIZE:
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are in the table."""
+        new = words.difference(self)
+        if len(self) + len(new) > TABLE_SIZE:
             self.clear()
-        found = self[word] = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a text.  This tokenizer drops white space and joins nothing across it."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            new = words
+        ended = [w for w in new if w[-1:] in ENDS and "a" <= w[-2:-1] <= "ÿ" and w[-2].islower()]
+        plain = new.difference(ended) | {w[:-1] for w in ended} | set(ENDS)
+        self._tokenise([w for w in plain if w not in self])
+        for w in ended:
+            self[w] = self[w[:-1]] + self[w[-1]]
+
+    def _tokenise(self, words: list[str]) -> None:
+        for i in range(0, len(words), 100):
+            part = words[i : i + 100]
+            found = self.encode(" ".join(part), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            ends = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in part])).tolist()
+            self.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(part, [0, *ends], ends))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        # The tokenizer lower-cases, except in the strings of its special tokens.
+        lower = [text if "<|" in text else text.encode().lower().decode() for text in texts]  # A to Z only
+        split = [text.replace("\n", " ").split(" ") for text in lower]
+        out = []
+        for start, end in _runs([len(words) for words in split], TABLE_SIZE // 2):
+            self.learn(set().union(*split[start:end]))
+            out += [b"".join(map(self.__getitem__, words)) for words in split[start:end]]
+        return out
+
+
+def _runs(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of items whose sizes add up to ``most``, or that hold one item."""
+    start, total = 0, 0
+    for i, size in enumerate(sizes):
+        if total + size > most and i > start:
+            yield start, i
+            start, total = i, 0
+        total += size
+    if sizes:
+        yield start, len(sizes)
 
 
 @dataclass
@@ -186,6 +228,7 @@ def tokenised_pieces(df: DataFrame, tokenizer_path: str, size: int, doc: str = "
     tokenizer = open(tokenizer_path, encoding="utf-8").read()
     key = zlib.crc32(tokenizer.encode())
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _tables:
             _tables[key] = IdTable(tokenizer)
@@ -194,8 +237,8 @@ def tokenised_pieces(df: DataFrame, tokenizer_path: str, size: int, doc: str = "
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 docs, piece, start, length, ids = [], [], [], [], []
-                for d, t in zip(part.column(doc), part.column(text)):
-                    data = table.ids(t.as_py() or "") + b"\0\0\0\0"
+                for d, data in zip(part.column(doc), table.ids([t or "" for t in part.column(text).to_pylist()])):
+                    data += b"\0\0\0\0"
                     for i in range(0, len(data), 4 * size):
                         docs.append(d.as_py())
                         piece.append(i // (4 * size))
@@ -245,6 +288,7 @@ def place(pieces: DataFrame, size: int, doc: str = "doc_id") -> DataFrame:
     ranked = numbered.withColumn("_rank", rank).join(starts, ["length", "_group"]).withColumn(
         "_rank", F.col("_rank") + F.col("_start")).select(*pieces.columns, "_rank")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x, r = b.column("length").to_numpy(), b.column("_rank").to_numpy()
