@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from kenshin.llm.arrays import mix, slices
+from kenshin.llm.staging import tidy
 
 ORDER = 4
 #: Labelled documents per language that models are fitted on, and as many again to calibrate.
@@ -204,6 +205,7 @@ def identify(df: DataFrame, m: Models, text: str = "text") -> DataFrame:
     names = np.array([*m.languages, "und"], object)
     shared = df.sparkSession.sparkContext.broadcast(m)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for b in slices(batches, text):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kenshin.llm.arrays import mix, slices, text_bytes, window_hash, window_starts, window_sums, words_of
 from kenshin.llm.components import components
-from kenshin.llm.staging import in_small_batches, stored
+from kenshin.llm.staging import in_small_batches, stored, tidy
 
 #: Words in a shingle, and the least similarity of a link in percent.
 SHINGLE, SIMILAR = 5, 75
@@ -91,6 +91,7 @@ def _sets_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
 
 
+@tidy
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in slices(batches):
         hashes, first = shingle_sets(b.column("text"))
@@ -112,6 +113,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "held", "set_a", "set_b", "bands", "odd"])
 
 
+@tidy
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for at in range(0, b.num_rows, 5000):
@@ -177,10 +179,12 @@ def _links(table: pa.Table, exact: bool) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
 
+@tidy
 def _candidate_links(table: pa.Table) -> pa.Table:
     return _links(table, exact=False)
 
 
+@tidy
 def _confirmed_links(table: pa.Table) -> pa.Table:
     return _links(table, exact=True)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from kenshin.llm.arrays import BYTE_VALUES
 from kenshin.llm.segments import group_spans, merged, places, search_repeats, with_spans
+from kenshin.llm.staging import tidy
 from kenshin.llm.suffixes import repeated
 
 #: Bytes of the strings whose fingerprint anchors a window, and segments in a group.
@@ -23,6 +24,7 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of bytes covered by a string of ``length`` bytes that also starts elsewhere, by document and group."""
 
+    @tidy
     def search(table: pa.Table) -> pa.Table:
         texts, which, doc, start = places(table)  # copies of a segment are sorted once
         size = np.array([len(t) for t in texts])
@@ -63,6 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
 
+    @tidy
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             kept, counts = [], np.zeros((b.num_rows, 3), np.int64)

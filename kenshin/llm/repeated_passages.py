@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from kenshin.llm.arrays import slices, text_bytes, words_of
 from kenshin.llm.fm_index import FMIndex
 from kenshin.llm.segments import group_spans, merged, places, search_repeats, with_spans
+from kenshin.llm.staging import tidy
 
 #: Words whose fingerprint anchors a window, and segments in a shard.
 GRAM, SHARD_SEGMENTS = 5, 10_000
@@ -48,6 +49,7 @@ def earliest(text: np.ndarray, starts: np.ndarray, owner: np.ndarray, length: in
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of words covered by a window that also starts in an earlier document, by document and shard."""
 
+    @tidy
     def search(table: pa.Table) -> pa.Table:
         texts, which, doc, start = places(table)  # copies are indexed once
         size = np.array([len(t) // WORD_BYTES for t in texts])
@@ -94,6 +96,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     null.  ``doc_id`` is a unique integer; other columns pass through.
     """
 
+    @tidy
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
             data, offsets = text_bytes(b.column("text"))
