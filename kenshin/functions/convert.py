@@ -15,8 +15,10 @@ from kenshin.functions.text import _c, blank, fold_digits, strip_ws
 # Integer syntax of the feeds: optional sign, digits, single underscores
 # between digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+(_[0-9]+)*$"
-# Decimal number syntax: as integers, with an optional fraction and exponent.
 _DIGITS = r"[0-9]+(_[0-9]+)*"
+# Measurements: as integers, with an optional decimal part.
+DECIMAL_PATTERN = rf"^[+-]?{_DIGITS}(\.{_DIGITS})?$"
+# Decimal number syntax: as integers, with an optional fraction and exponent.
 NUMBER_PATTERN = rf"^[+-]?(({_DIGITS})(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?$"
 # Plain date: four digits, then two groups of one or two digits, each
 # optionally after '/' or '-'.  Greedy, no calendar check.  Digits are any
