@@ -309,29 +309,32 @@ class RuleSet:
         self._write(st, out, fn(**args), ~failed if alive is None else (alive & ~failed))
 
     def _panel(self, st: _State, rule: dict, alive: Column | None, index: int) -> None:
-        """Append a panel to its anchor; a row in which a component's rule fails gets an error and no panel."""
+        """Append a panel to its anchor; a row in which a component's conversion fails gets no panel.
+
+        The failure ends the panel's rules.  A failed calculation leaves only its
+        own field empty.  Every error met is recorded, also those of a discarded panel.
+        """
         anchor = rule.get("output_field_anchor")
         parts = [r for comp in rule.get("components", []) for r in comp.get("rules") or []]
         if not anchor or any(r.get("rule_type") == "entry_relationship_group" for r in parts):
             message = "a panel cannot hold a panel" if anchor else "no anchor for the panel"
             st.failures.append(self._error(st, F.lit(True), index, rule, anchor, message, alive))
             return
-        comps, failures = [], []
+        comps, failures, going = [], [], alive
         for comp in rule.get("components", []):
             sub_rules = comp.get("rules") or []
             if not sub_rules:
                 continue
             sub = _State()
             for r in sub_rules:
-                self._apply_one(sub, r, None, index)
+                going = self._apply_one(sub, r | {"_in_branch": True}, going, index)
             failures += sub.failures
+            st.errors += sub.errors
             if sub.fields:
                 comps.append(sub)
         if failures:
             first = F.coalesce(*failures)
-            failed = first if alive is None else F.when(alive, first)
-            st.errors.append(failed)
-            st.failures.append(failed)
+            st.failures.append(first if alive is None else F.when(alive, first))
             alive = first.isNull() if alive is None else (alive & first.isNull())
         if not comps:
             return

@@ -151,8 +151,7 @@ def csv_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     header names and the trimmed cells.
     """
     files = _files(spark, data_dir)
-    rep = file_report(files).filter(F.col("decoded")).select("file_id", "header")
-    return file_records(files).join(rep, "file_id").select("file_id", "line_no", "header", "cells")
+    return file_records(files, with_header=True).select("file_id", "line_no", "header", "cells")
 
 
 def json_record_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

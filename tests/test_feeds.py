@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kenshin.plans import exports, feeds
+from kenshin.sources import feed_files
 
 T0 = dt.datetime(2025, 1, 1, 9, 0, 0)
 HEADER = "doc_id,patient_mrn,checkup_org_code,claim_amount"
@@ -109,3 +110,26 @@ def test_sample_first_files(spark, feed_dir, tmp_path):
 
 def test_safe_tags():
     assert exports.safe_tags(["doc id", "1st", "_x", "a-b.c", "doc id"]) == ["doc_id", "_1st", "_x", "a-b.c", "doc_id_1"]
+
+
+def test_unreadable_delimiter_stops_no_file(spark, feed_dir):
+    """A delimiter of two characters, made up for this test, gives a file without a header."""
+    files = spark.read.parquet(f"{feed_dir}/feed_files.parquet")
+    odd = files.filter("file_id = 0").selectExpr("* except (file_id, delimiter)", "9L as file_id", "'||' as delimiter")
+    got = {r.file_id: (r.header, r.rows) for r in feed_files.file_report(files.unionByName(odd)).collect()}
+    assert got[9] == (None, 0) and got[0][1] == 2
+    assert {r.file_id for r in feed_files.file_records(files.unionByName(odd)).collect()} == {0, 1, 3, 4}
+
+
+def test_csv_text_records(spark, feed_dir):
+    got = {(r.file_id, r.line_no): dict(zip(r.header, r.cells)) for r in feeds.csv_text_records(spark, feed_dir).collect() if r.header}
+    assert got[1, 2] == {"DOC_ID": "K2", "patient_mrn": "011", "patient_family_name": "佐藤"}
+    assert got[3, 2] == {"doc_id": "S3", "claim_amount": "30"}
+
+
+def test_records_come_in_bounded_pieces():
+    text = "a,b\n" + "1,2\n" * (2 * feed_files.PIECE_ROWS + 1)
+    _, records = feed_files.open_records({"content": text.encode(), "declared_encoding": "utf-8", "delimiter": ",", "has_header": True, "column_names": None})
+    schema = pa.schema([("file_id", pa.int64()), ("line_no", pa.int64()), ("cells", pa.list_(pa.string()))])
+    sizes = [b.num_rows for b in feed_files.in_pieces(((1, n, r) for n, r in enumerate(records)), schema)]
+    assert sizes == [feed_files.PIECE_ROWS] * 2 + [1] and records.rows == sum(sizes)

@@ -123,7 +123,7 @@ def test_calculation_from_outputs(spark):
     got = _map(spark, [
         {"rule_type": "default_value", "output_field": "w", "value": "60"},
         {"rule_type": "default_value", "output_field": "h", "value": "1.7"},
-        {"rule_type": "calculate", "calculation_name": "bmi", "output_field": "bmi",
+        {"rule_type": "calculate", "calculation_name": "bmi_cm", "output_field": "bmi",
          "input_mapping": [{"source_field": "w", "param_name": "weight_kg", "source_type": "output",
                             "data_type": "float"},
                            {"source_field": "h", "param_name": "height_m", "source_type": "output",
@@ -202,3 +202,15 @@ def test_panel_grouping_and_rule_errors_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_matches_sql(cv.panel_grouping(spark, d), d, cv.PANEL_GROUPING_SQL)
     assert_matches_sql(cv.rule_error_capture(spark, d), d, cv.RULE_ERROR_CAPTURE_SQL)
+
+
+def test_panel_records_every_error_and_keeps_what_a_calculation_leaves(spark):
+    convert = lambda c: {"rule_type": "data_type_conversion", "conversion_type": "to_float", "input_field": c, "output_field": c}
+    bmi = {"rule_type": "calculate", "calculation_name": "bmi_cm", "output_field": "bmi", "input_mapping": [
+        {"source_field": "w", "param_name": "weight_kg", "data_type": "float"}, {"source_field": "h", "param_name": "height_cm", "data_type": "float"}]}
+    panel = {"rule_type": "entry_relationship_group", "output_field_anchor": "panel", "components": [{"rules": [convert("a")]}, {"rules": [bmi]}, {"rules": [convert("b")]}]}
+    rows = [("1", "60", "170", "2"), ("1", "x", "170", "2"), ("x", "x", "170", "x"), ("1", "x", "170", "x")]
+    df = spark.createDataFrame(rows, "a string, w string, h string, b string")
+    got = R.apply_rules(df, [panel]).collect()
+    assert [[e.field for e in r.errors] for r in got] == [[], ["bmi"], ["a"], ["bmi", "b"]]
+    assert [bool(r.record.panel) for r in got] == [True, True, False, False]
