@@ -53,7 +53,9 @@ def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer((" " + " ".join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
     first = np.cumsum([0, *(len(t) + 1 for t in texts)])
     x = _fold_table()[np.minimum(data, 65535)]
-    x[data > 65535] = 0xE000 + data[data > 65535] % 6000
+    wide = np.flatnonzero(data > 65535)
+    kinds, which = np.unique(data[wide], return_inverse=True)
+    x[wide] = np.array([0xE000 + c % 6000 if chr(c).isalpha() else SPACE for c in kinds.tolist()], np.uint64)[which]
     keep = np.ones(len(x), bool)
     keep[1:] = (x[1:] != SPACE) | (x[:-1] != SPACE)
     keep[first[:-1]] = True
