@@ -55,3 +55,10 @@ def test_collection_and_totals_match_sql(spark, request, which):
         count = ix.find("{https://www.mhlw.go.jp/stf/seisakunitsuite/bunya/0000161103.html}totalRecordCount")
         assert int(count.get("value")) == r["record_count"]
         ET.fromstring(r["summary_xml"].encode("utf-8"))
+
+
+def test_quarantined_rows_are_kept_whole(spark, sf01, tmp_path):
+    found = documents.duplicate_document_quarantine(spark, sf01, str(tmp_path / "q")).collect()
+    for kind in ("hc08", "hg08", "cc08", "gc08"):
+        rows = spark.read.parquet(str(tmp_path / "q" / kind))
+        assert rows.count() == sum(r["rows"] for r in found if r["kind"] == kind) and "patient_mrn" in rows.columns
