@@ -1,16 +1,19 @@
 """Scores of documents under a hierarchical Pitman-Yor language model.
 
-The chance of a word is the chance of its class (a hash of the word) after the
-context, times that of the word within its class.  Each class has its own tree
-of restaurants: one for each context, whose tables are customers of a coarser
-context's restaurant, whose tables are customers of the class's root.  A context
-is the word before, by its ending and a few bits of its hash.  Classes are
-independent of each other, so each is sampled and scored in one place, and no
-table of all words is ever held or broadcast.
-
-Seating is sampled by Gibbs sweeps; a sweep seats all customers anew against
-the tables and predictions of the sweep before.  Predictions are averaged over
-the last sweeps.
+Every pair of successive words has a restaurant for the words that follow it.
+Its tables are customers in the restaurant of the second word alone, whose
+tables are customers in the one restaurant of the whole corpus.  An unseen
+context so falls back to a shorter one.
+
+Work is split twice.  Words are split by fingerprint to count them and to seat
+the corpus restaurant.  Then tokens are split by the word before them, so that
+a word's restaurant and those of all pairs that end in it are sampled in one
+place; a frequent word is divided by the word before it, and each part has a
+restaurant of its own.  What is shuffled grows with the number of tokens.
+
+Seating is sampled by Gibbs sweeps: the customers of some dishes leave and are
+seated again one after another, given all who stayed.  Predictions are averaged
+over the last sweeps.
 """
 
 from __future__ import annotations
@@ -21,34 +24,37 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kenshin.llm.arrays import slices, text_bytes, words_of
-from kenshin.llm.staging import in_small_batches
+from kenshin.llm.arrays import mix, slices, text_bytes, words_of
+from kenshin.llm.staging import in_small_batches, stored, tidy
 
-ENDINGS, SPLITS = 64, 8
-CONTEXTS = ENDINGS * SPLITS
-#: Tokens in a class on average, and tokens that a task sends on at once.
-CLASS_TOKENS, SEND_TOKENS = 2_500_000, 1_500_000
-SWEEPS, AVERAGED = 5, 3
-STRENGTH = 1.0
+#: Tokens that are modelled in one place on average, and tokens of a piece of the corpus.
+CLASS_TOKENS, PIECE_TOKENS = 1_500_000, 1_500_000
+SWEEPS, AVERAGED, TURNS = 5, 3, 4
+STRENGTH = 0.5
+#: Follows every text, and stands for the words before its first.
 END = np.uint64(0x5DEECE66D1234567)
+_HALF = np.uint64(32)
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint and context of every token, and each text's first token; an end follows each text."""
-    data, offsets = text_bytes(texts)
-    words = words_of(data, offsets, lower=True)
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint of every token, and the number of tokens of each text; an end follows each text."""
+    words = words_of(*text_bytes(texts), lower=True)
     n = np.diff(words.first)
-    first = np.concatenate([[0], np.cumsum(n + 1)])
-    at = np.arange(len(words.hashes)) + np.repeat(np.arange(len(n)), n)
-    token, context = np.full(first[-1], END), np.zeros(first[-1], np.uint16)
-    token[at] = words.hashes
-    if len(at):
-        last = data[words.end - 1].astype(np.int64)
-        before = np.where(words.end - words.start > 1, data[np.maximum(words.end - 2, 0)], 0)
-        ending = (last * 31 + before * 7) % (ENDINGS - 1) + 1  # 0 is the start of a text
-        context[at + 1] = ending * SPLITS + (words.hashes >> np.uint64(61)).astype(np.int64)
-    return token, context, first
+    token = np.full(len(words.hashes) + len(n), END)
+    token[np.arange(len(words.hashes)) + np.repeat(np.arange(len(n)), n)] = words.hashes
+    return token, n + 1
+
+
+def before(token: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each one and the one before that; ``end`` where the text has none."""
+    first = np.cumsum(sizes) - sizes
+    last = np.roll(token, 1)
+    last[first] = end
+    second = np.roll(last, 1)
+    second[first] = end
+    return last, second
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -77,41 +83,178 @@ def _discount(counts: np.ndarray) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
 
 
-def class_model(word: np.ndarray, context: np.ndarray, count: np.ndarray, words: int, seed: int) -> np.ndarray:
-    """Chance of each (word, context) pair within the class, averaged over the last sweeps.
+class Restaurants:
+    """Restaurants of one level: dish ``i`` is served in restaurant ``place[i]`` to ``customers[i]``."""
+
+    def __init__(self, place: np.ndarray, customers: np.ndarray):
+        self.place, self.size = place, int(place.max(initial=-1)) + 1
+        self.customers, self.tables = customers, np.minimum(customers, 1).astype(float)
+        self.discount = _discount(customers)
+
+    def opening(self, parent: np.ndarray) -> np.ndarray:
+        """Weight of a new table for each dish, which the ``parent`` level serves with that chance."""
+        return (STRENGTH + self.discount * np.bincount(self.place, self.tables, self.size))[self.place] * parent
 
-    ``word`` numbers the class's words from 0; pairs may have count 0.  What is
-    left of the base measure is the chance of an unseen word.
+    def chances(self, parent: np.ndarray) -> np.ndarray:
+        total = np.bincount(self.place, self.customers, self.size)[self.place]
+        return (self.customers - self.discount * self.tables + self.opening(parent)) / (STRENGTH + total)
+
+    def reseat(self, parent: np.ndarray, rng: np.random.Generator) -> None:
+        """Seat everyone again, the customers of a quarter of the dishes at a time, given all others."""
+        self.tables = np.minimum(self.tables, self.customers)
+        unsure = np.flatnonzero(self.customers > 1)  # a single customer has one table
+        self.tables[self.customers == 1] = 1
+        turn = rng.integers(0, TURNS, len(unsure))
+        for i in range(TURNS):
+            dishes = unsure[turn == i]
+            self.tables[dishes] = 0
+            self.tables[dishes] = seat(self.customers[dishes], self.opening(parent)[dishes], self.discount, rng)
+
+
+def model(count: np.ndarray, pair: np.ndarray, dish: np.ndarray, word: np.ndarray, base: np.ndarray, seed: int) -> np.ndarray:
+    """Chance of each dish after two words, averaged over the last sweeps.
+
+    Dish ``i`` was seen ``count[i]`` times (0 is allowed) in the restaurant
+    ``pair[i]`` of two words; it is dish ``dish[i]`` of the level above, which
+    restaurant ``word[dish[i]]`` serves, and the corpus with chance
+    ``base[dish[i]]``.
     """
     rng = np.random.default_rng(seed)
-    parents, parent = np.unique(word * ENDINGS + context // SPLITS, return_inverse=True)
-    parent_word, parent_context = parents // ENDINGS, parents % ENDINGS
-    known = np.bincount(word, count, words) > 0
-    base = 1.0 / (known.sum() + 1)
-    t2, d2 = np.minimum(count, 1).astype(float), _discount(count)
-    c1 = np.bincount(parent, t2, len(parents))
-    t1, d1 = np.minimum(c1, 1), _discount(c1)
-    c0 = np.bincount(parent_word, t1, words)
-    t0, d0 = np.minimum(c0, 1), _discount(c0)
-    total2 = np.bincount(context, count, CONTEXTS)
-    out = np.zeros(len(word))
+    low = Restaurants(pair, count)
+    high = Restaurants(word, np.bincount(dish, low.tables, len(word)))
+    out = np.zeros(len(count))
     for sweep in range(SWEEPS):
-        tables2, tables1 = np.bincount(context, t2, CONTEXTS), np.bincount(parent_context, t1, ENDINGS)
-        total1 = np.bincount(parent_context, c1, ENDINGS)
-        p0 = (c0 - d0 * t0 + (STRENGTH + d0 * t0.sum()) * base) / (STRENGTH + c0.sum())
-        open1 = (STRENGTH + d1 * tables1)[parent_context] * p0[parent_word]
-        p1 = (c1 - d1 * t1 + open1) / (STRENGTH + total1[parent_context])
-        open2 = (STRENGTH + d2 * tables2)[context] * p1[parent]
+        low.reseat(high.chances(base)[dish], rng)
+        high.customers = np.bincount(dish, low.tables, len(word))
+        high.reseat(base, rng)
         if sweep >= SWEEPS - AVERAGED:
-            out += (count - d2 * t2 + open2) / (STRENGTH + total2[context]) / AVERAGED
-        t2 = seat(count, open2, d2, rng)
-        c1 = np.bincount(parent, t2, len(parents))
-        t1 = seat(c1, open1, d1, rng)
-        c0 = np.bincount(parent_word, t1, words)
-        t0 = seat(c0, np.full(words, (STRENGTH + d0 * t0.sum()) * base), d0, rng)
+            out += low.chances(high.chances(base)[dish]) / AVERAGED
     return out
 
 
+def _packed(x: np.ndarray) -> bytes:
+    """Non-negative integers below 2**32 in as few bytes each as the largest needs."""
+    return x.astype(np.min_scalar_type(int(x.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _schema(longs: str, binaries: str = "", doubles: str = "") -> pa.Schema:
+    kinds = (longs, pa.int64()), (binaries, pa.binary()), (doubles, pa.float64())
+    return pa.schema([(name, kind) for names, kind in kinds for name in names.split()])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int64(): "long", pa.binary(): "binary", pa.float64(): "double"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
+
+
+PIECE = _schema("piece n_tokens n_learnt", "ids learn sizes words tokens")
+WORDS = _schema("piece class", "words counts preceded preceding")
+ROOT = _schema("piece class known customers", "counts kept", "kept_total")
+FOLLOWERS = _schema("piece class n", "last runs second word doc words base ids sizes known_tokens base_logs")
+SUMS = _schema("piece n", "doc sums ids sizes known_tokens base_logs")
+SCORES = _schema("doc_id n_tokens n_known train_tokens", doubles="base_score score")
+
+
+def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as pieces of the corpus: each has its own list of words, and tokens that point to it."""
+    part, made, held = TaskContext.get().partitionId(), 0, []
+
+    def piece() -> pa.RecordBatch:
+        ids, learn, token, sizes = (np.concatenate(x) for x in zip(*held))
+        words, at = np.unique(token, return_inverse=True)
+        learnt = int(sizes[learn].sum())
+        row = (part << 32 | made, len(token), learnt, ids.tobytes(), np.packbits(learn).tobytes(),
+               sizes.astype(np.uint32).tobytes(), words.tobytes(), at.astype(np.uint32).tobytes())
+        return _table([row], PIECE).to_batches()[0]
+
+    for b in slices(batches):
+        learn = b.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
+        held.append((b.column("doc_id").to_numpy(), learn, *tokens(b.column("text"))))
+        if sum(len(h[2]) for h in held) >= PIECE_TOKENS:
+            yield piece()
+            made += 1
+            held.clear()
+    if held:
+        yield piece()
+
+
+def _piece(row: dict) -> tuple[np.ndarray, ...]:
+    """Document ids, which of them are learnt, their sizes, the words, and each token's word."""
+    ids = np.frombuffer(row["ids"], np.int64)
+    learn = np.unpackbits(np.frombuffer(row["learn"], np.uint8), count=len(ids)).astype(bool)
+    sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
+    return ids, learn, sizes, np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+
+
+def _cuts(words: np.ndarray, classes: int) -> np.ndarray:
+    """Where each class's words start in a sorted list: classes are equal ranges of fingerprints."""
+    return np.searchsorted(words, np.array([(i << 64) // classes for i in range(classes)], np.uint64)).tolist() + [len(words)]
+
+
+def root_restaurant(table: pa.Table) -> pa.Table:
+    """Count a class of words, and seat each at the corpus restaurant once for every different word before it."""
+    rows = table.to_pylist()
+    words, at = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]), len(words))
+    times = np.concatenate([np.frombuffer(r["preceded"], np.uint32) for r in rows])
+    pairs = np.unique(np.repeat(at, times) << 32 | np.concatenate([np.frombuffer(r["preceding"], np.uint32) for r in rows]).astype(np.int64))
+    customers = np.bincount(pairs >> 32, minlength=len(words))
+    known = int((counts > 0).sum())
+    root = Restaurants(np.zeros(len(words), np.int64), customers)
+    kept = np.zeros(len(words))
+    rng = np.random.default_rng(rows[0]["class"])
+    for sweep in range(SWEEPS):  # a class is a random share of all words, so it has the corpus's tables per word
+        root.reseat(np.full(len(words), 1 / (known + 1)), rng)
+        if sweep >= SWEEPS - AVERAGED:
+            kept += (customers - root.discount * root.tables) / AVERAGED
+    out, start = [], 0
+    for i, r in enumerate(rows):
+        mine = at[start : start + len(r["words"]) // 8]
+        start += len(mine)
+        totals = (known, int(customers.sum())) if i == 0 else (0, 0)
+        out.append((r["piece"], r["class"], *totals, counts[mine].tobytes(), kept[mine].tobytes(), kept.sum() if i == 0 else 0.0))
+    return _table(out, ROOT)
+
+
+def followers_model(table: pa.Table) -> pa.Table:
+    """Model what follows a class of words, and sum the scores of its tokens for each document."""
+    rows = table.to_pylist()
+    own = [r for r in rows if r["ids"] is not None]
+    if own:  # what a piece knows of its documents passes through
+        return _table([(r["piece"], 0, None, None, r["ids"], r["sizes"], r["known_tokens"], r["base_logs"]) for r in own], SUMS)
+    last = np.concatenate([np.repeat(np.frombuffer(r["last"], np.uint32), np.frombuffer(r["runs"], np.uint32)) for r in rows]).astype(np.int64)
+    second = np.concatenate([np.frombuffer(r["second"], np.uint32) for r in rows]).astype(np.int64)
+    at = [_unpacked(r["word"], r["n"]) for r in rows]
+    word = np.concatenate([np.frombuffer(r["words"], np.uint32)[a] for r, a in zip(rows, at)]).astype(np.int64)
+    base = np.concatenate([np.frombuffer(r["base"], np.float32)[a] for r, a in zip(rows, at)])
+    doc = np.concatenate([_unpacked(r["doc"], r["n"]) for r in rows])
+    del at
+    lasts, last = np.unique(last, return_inverse=True)
+    dishes, one, dish = np.unique(last << 32 | word, return_index=True, return_inverse=True)
+    base = base[one].astype(float)
+    kinds, of_kind = np.unique(dish << 32 | second, return_inverse=True)
+    count = np.bincount(of_kind, doc & 1, len(kinds)).astype(np.int64)
+    dish = kinds >> 32
+    _, pair = np.unique((dishes >> 32)[dish] << 32 | (kinds & 0xFFFFFFFF), return_inverse=True)
+    score = np.log10(model(count, pair, dish, dishes >> 32, base, rows[0]["class"]))[of_kind]
+    out, start = [], 0
+    for r in rows:
+        docs, back = np.unique(doc[start : start + r["n"]] >> 1, return_inverse=True)
+        sums = np.bincount(back, score[start : start + r["n"]], len(docs))
+        out.append((r["piece"], len(docs), _packed(docs), sums.astype(np.float32).tobytes(), None, None, None, None))
+        start += r["n"]
+    return _table(out, SUMS)
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Score every document by a model of those where ``learn`` is true.
 
@@ -122,108 +265,70 @@ def score(docs: DataFrame) -> DataFrame:
     probability.  Words are told apart in lower case (A-Z); a null or empty text
     has only its end.
     """
-    docs = in_small_batches(docs.select("doc_id", "text", "learn"))
-
-    def learnt(batch: pa.RecordBatch) -> np.ndarray:
-        return batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros(CONTEXTS), 0
-        for b in slices(batches):
-            _, context, first = tokens(b.column("text"))
-            n += len(context)
-            seen += np.bincount(context, np.repeat(learnt(b), np.diff(first)), CONTEXTS)
-        yield pa.RecordBatch.from_pydict({"c": pa.array(np.arange(CONTEXTS)), "n": pa.array(seen), "tokens": pa.array(np.full(CONTEXTS, n))})
-
-    totals = docs.mapInArrow(count, "c long, n double, tokens long").groupBy("c").sum("n", "tokens").collect()  # a row per context
-    after = np.zeros(CONTEXTS)
-    for r in totals:
-        after[r["c"]] = r["sum(n)"]
-    classes = max(1, (totals[0]["sum(tokens)"] if totals else 0) // CLASS_TOKENS)
-    train_tokens = int(after.sum())
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Tokens by class, each class's sorted by word: words, tokens of each, contexts and documents."""
-        part, sent = TaskContext.get().partitionId(), 0
-        held: list[tuple] = []
-
-        def flush() -> pa.RecordBatch:
-            nonlocal sent
-            size = np.cumsum([0, *(len(h[0]) for h in held)])
-            token = np.concatenate([h[2] for h in held])
-            context = np.concatenate([h[3] for h in held])
-            doc = np.concatenate([h[4] + s for h, s in zip(held, size)]).astype(np.uint32)
-            ids, learn = np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])
-            kind = token % np.uint64(classes)
-            order = np.lexsort((token, kind))
-            token, context, doc = token[order], context[order], doc[order]
-            new = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-            cuts = np.searchsorted(kind[order], np.arange(classes + 1, dtype=np.uint64))
-            of_word = np.searchsorted(new, cuts)
-            times = np.diff(np.append(new, len(token))).astype(np.uint32)
-            rows = [(part << 24 | sent, c, len(ids), np.packbits(learn).tobytes(), token[new[of_word[c] : of_word[c + 1]]].tobytes(),
-                     times[of_word[c] : of_word[c + 1]].tobytes(), context[cuts[c] : cuts[c + 1]].tobytes(),
-                     doc[cuts[c] : cuts[c + 1]].tobytes(), ids.tobytes() if c == 0 else None) for c in range(classes)]
-            sent += 1
-            held.clear()
-            names = ["sender", "class", "docs", "learn", "words", "times", "contexts", "doc", "ids"]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 6]
-            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
-
-        for b in slices(batches):
-            token, context, first = tokens(b.column("text"))
-            held.append((b.column("doc_id").to_numpy(), learnt(b), token, context, np.repeat(np.arange(b.num_rows), np.diff(first))))
-            if sum(len(h[2]) for h in held) >= SEND_TOKENS:
-                yield flush()
-        if held:
-            yield flush()
-
-    def judge(table: pa.Table) -> pa.Table:
-        """Model one class and sum its tokens' scores for each sender's documents."""
-        rows = table.select(["docs", "learn", "words", "times", "contexts", "doc"]).to_pylist()
-        words = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]))
-
-        def pairs_of(r: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            own = np.searchsorted(words, np.frombuffer(r["words"], np.uint64))
-            key = np.repeat(own, np.frombuffer(r["times"], np.uint32)) * CONTEXTS + np.frombuffer(r["contexts"], np.uint16)
-            doc = np.frombuffer(r["doc"], np.uint32).astype(np.int64)
-            return key, doc, np.unpackbits(np.frombuffer(r["learn"], np.uint8), count=r["docs"]).astype(bool)
-
-        found, counts = [], []
-        for r in rows:
-            key, doc, learn = pairs_of(r)
-            pair, back = np.unique(key, return_inverse=True)
-            found.append(pair)
-            counts.append(np.bincount(back, learn[doc], len(pair)))
-        pairs, back = np.unique(np.concatenate(found), return_inverse=True)
-        count = np.bincount(back, np.concatenate(counts), len(pairs)).astype(np.int64)
-        del found, counts, back
-        word, context = pairs // CONTEXTS, pairs % CONTEXTS
-        here = np.bincount(context, count, CONTEXTS)
-        of_class = (here + 1 / classes) / (after + 1)
-        log_p = np.log10(class_model(word, context, count, len(words), int(table.column("class")[0].as_py())) * of_class[context])
-        seen = np.bincount(word, count, len(words))
-        sums = []
-        for r in rows:
-            key, doc, _ = pairs_of(r)
-            c = seen[key // CONTEXTS]
-            sums.append(np.stack([np.bincount(doc, x, r["docs"]) for x in (
-                np.ones(len(doc)), c > 0, np.log10(c + 1), log_p[np.searchsorted(pairs, key)])]).tobytes())
-        return pa.table({"sender": table.column("sender"), "ids": table.column("ids"), "sums": pa.array(sums, pa.binary()),
-                         "vocabulary": pa.array(np.full(len(rows), (seen > 0).sum()))})
+    docs = in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "learn"))
+    pieces = stored(docs.mapInArrow(tidy(pieces_of), _ddl(PIECE)), "corpus_pieces")
+    size = pieces.agg(F.sum("n_tokens").alias("all"), F.sum("n_learnt").alias("learnt")).first()
+    classes, train_tokens = max(1, (size["all"] or 0) // CLASS_TOKENS), size["learnt"] or 0
+
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each piece's words by class: how often they are learnt, and after which different words."""
+        for row in (r for b in batches for r in b.to_pylist()):
+            _, learn, sizes, words, token = _piece(row)
+            last, _ = before(token, sizes, int(np.searchsorted(words, END)))
+            learnt = np.repeat(learn, sizes)
+            counts = np.bincount(token[learnt], minlength=len(words)).astype(np.uint32)
+            pairs = np.unique(token[learnt] << 32 | (words >> _HALF).astype(np.int64)[last[learnt]])
+            preceded = np.bincount(pairs >> 32, minlength=len(words)).astype(np.uint32)
+            preceding, to = (pairs & 0xFFFFFFFF).astype(np.uint32), np.concatenate([[0], np.cumsum(preceded, dtype=np.int64)])
+            cuts = _cuts(words, classes)
+            yield _table([(row["piece"], c, words[a:b].tobytes(), counts[a:b].tobytes(), preceded[a:b].tobytes(), preceding[to[a] : to[b]].tobytes())
+                          for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], WORDS).combine_chunks().to_batches()[0]
+
+    root = stored(pieces.mapInArrow(tidy(send_words), _ddl(WORDS)).groupBy("class").applyInArrow(tidy(root_restaurant), _ddl(ROOT)), "corpus_words")
+    total = root.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("known", "customers", "kept_total")]).first()
+    vocabulary, customers = total["known"], total["customers"]
+    unseen = (STRENGTH + customers - total["kept_total"]) / (vocabulary + 1)
+
+    @tidy
+    def send_followers(both: tuple[pa.Table, pa.Table]) -> pa.Table:
+        """A piece's tokens by the word before them, and what is known of its documents already."""
+        piece, found = both
+        row = piece.to_pylist()[0]
+        ids, learn, sizes, words, token = _piece(row)
+        found = sorted(found.to_pylist(), key=lambda r: r["class"])
+        counts = np.concatenate([np.frombuffer(r["counts"]) for r in found])
+        base = ((np.concatenate([np.frombuffer(r["kept"]) for r in found]) + unseen) / (STRENGTH + customers)).astype(np.float32)
+        doc = np.repeat(np.arange(len(ids)), sizes)
+        known = np.bincount(doc, counts[token] > 0, len(ids))
+        logs = np.bincount(doc, np.log10(counts + 1)[token], len(ids)) - sizes * np.log10(train_tokens + vocabulary + 1)
+        out = [(row["piece"], -1 - row["piece"], 0, *[None] * 7, row["ids"], row["sizes"], known.tobytes(), logs.tobytes())]
+        last, second = before(token, sizes, int(np.searchsorted(words, END)))
+        parts = (1 + counts // (CLASS_TOKENS // 4)).astype(np.uint64)[last]  # frequent words are divided
+        kind = (mix(words[last] + words[second] % parts) % np.uint64(classes)).astype(np.int64)
+        order = np.lexsort((last, kind))
+        short = (words >> _HALF).astype(np.uint32)
+        doc = doc * 2 + learn[doc]
+        cuts = np.searchsorted(kind[order], np.arange(classes + 1))
+        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a:
+                here = order[a:b]
+                new = np.flatnonzero(np.append(True, np.diff(last[here]) != 0))
+                own, at = np.unique(token[here], return_inverse=True)
+                out.append((row["piece"], c, b - a, short[last[here[new]]].tobytes(), np.diff(np.append(new, b - a)).astype(np.uint32).tobytes(),
+                            short[second[here]].tobytes(), _packed(at), _packed(doc[here]), short[own].tobytes(), base[own].tobytes(), *[None] * 4))
+        return _table(out, FOLLOWERS)
 
     def gather(table: pa.Table) -> pa.Table:
-        ids = np.frombuffer(next(x for x in table.column("ids").to_pylist() if x is not None), np.int64)
-        total = np.zeros((4, len(ids)))
-        for x in table.column("sums"):
-            total += np.frombuffer(x.as_buffer(), np.float64).reshape(4, -1)
-        vocabulary = sum(table.column("vocabulary").to_pylist())  # every class has a row
-        n, known, log_counts, log_p = total
-        return pa.table({
-            "doc_id": ids, "n_tokens": n.astype(np.int64), "n_known": known.astype(np.int64),
-            "train_tokens": np.full(len(ids), train_tokens), "base_score": log_counts - n * np.log10(train_tokens + vocabulary + 1), "score": log_p})
-
-    return (docs.mapInArrow(send, "sender long, class long, docs long, learn binary, words binary, times binary, contexts binary, doc binary, ids binary")
-            .groupBy("class").applyInArrow(judge, "sender long, ids binary, sums binary, vocabulary long")
-            .groupBy("sender").applyInArrow(
-                gather, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+        rows = table.to_pylist()
+        own = next(r for r in rows if r["ids"] is not None)
+        ids = np.frombuffer(own["ids"], np.int64)
+        total = np.zeros(len(ids))
+        for r in rows:
+            if r["n"]:
+                total[_unpacked(r["doc"], r["n"])] += np.frombuffer(r["sums"], np.float32)
+        return pa.table([ids, np.frombuffer(own["sizes"], np.uint32).astype(np.int64), np.frombuffer(own["known_tokens"]).astype(np.int64),
+                         np.full(len(ids), train_tokens), np.frombuffer(own["base_logs"]), total], schema=SCORES)
+
+    return (pieces.groupBy("piece").cogroup(root.groupBy("piece")).applyInArrow(lambda piece, found: send_followers((piece, found)), _ddl(FOLLOWERS))
+            .groupBy("class").applyInArrow(tidy(followers_model), _ddl(SUMS))
+            .groupBy("piece").applyInArrow(tidy(gather), _ddl(SCORES)))
