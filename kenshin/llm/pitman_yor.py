@@ -30,7 +30,7 @@ from kenshin.llm.arrays import mix, slices, text_bytes, words_of
 from kenshin.llm.staging import in_small_batches, stored, tidy
 
 #: Tokens that are modelled in one place on average, and tokens of a piece of the corpus.
-CLASS_TOKENS, PIECE_TOKENS = 1_500_000, 1_500_000
+CLASS_TOKENS, PIECE_TOKENS = 1_500_000, 2_500_000
 SWEEPS, AVERAGED, TURNS = 5, 3, 4
 STRENGTH = 0.5
 #: Follows every text, and stands for the words before its first.
@@ -133,12 +133,14 @@ def model(count: np.ndarray, pair: np.ndarray, dish: np.ndarray, word: np.ndarra
 
 
 def _packed(x: np.ndarray) -> bytes:
-    """Non-negative integers below 2**32 in as few bytes each as the largest needs."""
-    return x.astype(np.min_scalar_type(int(x.max(initial=0)))).tobytes()
+    """Non-negative integers, compressed, behind their number and the bytes that the largest needs."""
+    x = x.astype(np.min_scalar_type(int(x.max(initial=0))))
+    return np.array([len(x), x.itemsize]).tobytes() + pa.compress(x.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
+def _unpacked(data: bytes) -> np.ndarray:
+    n, size = np.frombuffer(data, np.int64, 2).tolist()
+    return np.frombuffer(pa.decompress(data[16:], n * size, "zstd"), f"u{size}").astype(np.int64)
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -173,7 +175,7 @@ def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, at = np.unique(token, return_inverse=True)
         learnt = int(sizes[learn].sum())
         row = (part << 32 | made, len(token), learnt, ids.tobytes(), np.packbits(learn).tobytes(),
-               sizes.astype(np.uint32).tobytes(), words.tobytes(), at.astype(np.uint32).tobytes())
+               sizes.astype(np.uint32).tobytes(), words.tobytes(), _packed(at))
         return _table([row], PIECE).to_batches()[0]
 
     for b in slices(batches):
@@ -192,7 +194,7 @@ def _piece(row: dict) -> tuple[np.ndarray, ...]:
     ids = np.frombuffer(row["ids"], np.int64)
     learn = np.unpackbits(np.frombuffer(row["learn"], np.uint8), count=len(ids)).astype(bool)
     sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
-    return ids, learn, sizes, np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+    return ids, learn, sizes, np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"])
 
 
 def _cuts(words: np.ndarray, classes: int) -> np.ndarray:
@@ -204,8 +206,8 @@ def root_restaurant(table: pa.Table) -> pa.Table:
     """Count a class of words, and seat each at the corpus restaurant once for every different word before it."""
     rows = table.to_pylist()
     words, at = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
-    counts = np.bincount(at, np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]), len(words))
-    times = np.concatenate([np.frombuffer(r["preceded"], np.uint32) for r in rows])
+    counts = np.bincount(at, np.concatenate([_unpacked(r["counts"]) for r in rows]), len(words)).astype(np.int64)
+    times = np.concatenate([_unpacked(r["preceded"]) for r in rows])
     pairs = np.unique(np.repeat(at, times) << 32 | np.concatenate([np.frombuffer(r["preceding"], np.uint32) for r in rows]).astype(np.int64))
     customers = np.bincount(pairs >> 32, minlength=len(words))
     known = int((counts > 0).sum())
@@ -221,7 +223,7 @@ def root_restaurant(table: pa.Table) -> pa.Table:
         mine = at[start : start + len(r["words"]) // 8]
         start += len(mine)
         totals = (known, int(customers.sum())) if i == 0 else (0, 0)
-        out.append((r["piece"], r["class"], *totals, counts[mine].tobytes(), kept[mine].tobytes(), kept.sum() if i == 0 else 0.0))
+        out.append((r["piece"], r["class"], *totals, _packed(counts[mine]), kept[mine].astype(np.float32).tobytes(), kept.sum() if i == 0 else 0.0))
     return _table(out, ROOT)
 
 
@@ -232,11 +234,11 @@ def followers_model(table: pa.Table) -> pa.Table:
     if own:  # what a piece knows of its documents passes through
         return _table([(r["piece"], 0, None, None, r["ids"], r["sizes"], r["known_tokens"], r["base_logs"]) for r in own], SUMS)
     last = np.concatenate([np.repeat(np.frombuffer(r["last"], np.uint32), np.frombuffer(r["runs"], np.uint32)) for r in rows]).astype(np.int64)
-    second = np.concatenate([np.frombuffer(r["second"], np.uint32) for r in rows]).astype(np.int64)
-    at = [_unpacked(r["word"], r["n"]) for r in rows]
+    second = np.concatenate([np.frombuffer(r["words"], np.uint32)[_unpacked(r["second"])] for r in rows]).astype(np.int64)
+    at = [_unpacked(r["word"]) for r in rows]
     word = np.concatenate([np.frombuffer(r["words"], np.uint32)[a] for r, a in zip(rows, at)]).astype(np.int64)
     base = np.concatenate([np.frombuffer(r["base"], np.float32)[a] for r, a in zip(rows, at)])
-    doc = np.concatenate([_unpacked(r["doc"], r["n"]) for r in rows])
+    doc = np.concatenate([_unpacked(r["doc"]) for r in rows])
     del at
     lasts, last = np.unique(last, return_inverse=True)
     dishes, one, dish = np.unique(last << 32 | word, return_index=True, return_inverse=True)
@@ -281,7 +283,7 @@ def score(docs: DataFrame) -> DataFrame:
             preceded = np.bincount(pairs >> 32, minlength=len(words)).astype(np.uint32)
             preceding, to = (pairs & 0xFFFFFFFF).astype(np.uint32), np.concatenate([[0], np.cumsum(preceded, dtype=np.int64)])
             cuts = _cuts(words, classes)
-            yield _table([(row["piece"], c, words[a:b].tobytes(), counts[a:b].tobytes(), preceded[a:b].tobytes(), preceding[to[a] : to[b]].tobytes())
+            yield _table([(row["piece"], c, words[a:b].tobytes(), _packed(counts[a:b]), _packed(preceded[a:b]), preceding[to[a] : to[b]].tobytes())
                           for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], WORDS).combine_chunks().to_batches()[0]
 
     root = stored(pieces.mapInArrow(tidy(send_words), _ddl(WORDS)).groupBy("class").applyInArrow(tidy(root_restaurant), _ddl(ROOT)), "corpus_words")
@@ -296,8 +298,8 @@ def score(docs: DataFrame) -> DataFrame:
         row = piece.to_pylist()[0]
         ids, learn, sizes, words, token = _piece(row)
         found = sorted(found.to_pylist(), key=lambda r: r["class"])
-        counts = np.concatenate([np.frombuffer(r["counts"]) for r in found])
-        base = ((np.concatenate([np.frombuffer(r["kept"]) for r in found]) + unseen) / (STRENGTH + customers)).astype(np.float32)
+        counts = np.concatenate([_unpacked(r["counts"]) for r in found])
+        base = ((np.concatenate([np.frombuffer(r["kept"], np.float32) for r in found]) + unseen) / (STRENGTH + customers)).astype(np.float32)
         doc = np.repeat(np.arange(len(ids)), sizes)
         known = np.bincount(doc, counts[token] > 0, len(ids))
         logs = np.bincount(doc, np.log10(counts + 1)[token], len(ids)) - sizes * np.log10(train_tokens + vocabulary + 1)
@@ -313,9 +315,9 @@ def score(docs: DataFrame) -> DataFrame:
             if b > a:
                 here = order[a:b]
                 new = np.flatnonzero(np.append(True, np.diff(last[here]) != 0))
-                own, at = np.unique(token[here], return_inverse=True)
+                own, at = np.unique(np.concatenate([token[here], second[here]]), return_inverse=True)
                 out.append((row["piece"], c, b - a, short[last[here[new]]].tobytes(), np.diff(np.append(new, b - a)).astype(np.uint32).tobytes(),
-                            short[second[here]].tobytes(), _packed(at), _packed(doc[here]), short[own].tobytes(), base[own].tobytes(), *[None] * 4))
+                            _packed(at[b - a :]), _packed(at[: b - a]), _packed(doc[here]), short[own].tobytes(), base[own].tobytes(), *[None] * 4))
         return _table(out, FOLLOWERS)
 
     def gather(table: pa.Table) -> pa.Table:
@@ -325,7 +327,7 @@ def score(docs: DataFrame) -> DataFrame:
         total = np.zeros(len(ids))
         for r in rows:
             if r["n"]:
-                total[_unpacked(r["doc"], r["n"])] += np.frombuffer(r["sums"], np.float32)
+                total[_unpacked(r["doc"])] += np.frombuffer(r["sums"], np.float32)
         return pa.table([ids, np.frombuffer(own["sizes"], np.uint32).astype(np.int64), np.frombuffer(own["known_tokens"]).astype(np.int64),
                          np.full(len(ids), train_tokens), np.frombuffer(own["base_logs"]), total], schema=SCORES)
 
