@@ -30,9 +30,11 @@ from kenshin.llm.arrays import mix, slices, text_bytes, words_of
 from kenshin.llm.staging import in_small_batches, stored, tidy
 
 #: Tokens that are modelled in one place on average, and tokens of a piece of the corpus.
-CLASS_TOKENS, PIECE_TOKENS = 1_500_000, 2_500_000
+CLASS_TOKENS, PIECE_TOKENS = 2_500_000, 2_500_000
 SWEEPS, AVERAGED, TURNS = 5, 3, 4
 STRENGTH = 0.5
+#: Steps in which the corpus restaurant's chances are sent, for each power of ten.
+LEVELS = 1000
 #: Follows every text, and stands for the words before its first.
 END = np.uint64(0x5DEECE66D1234567)
 _HALF = np.uint64(32)
@@ -133,14 +135,33 @@ def model(count: np.ndarray, pair: np.ndarray, dish: np.ndarray, word: np.ndarra
 
 
 def _packed(x: np.ndarray) -> bytes:
-    """Non-negative integers, compressed, behind their number and the bytes that the largest needs."""
+    """Non-negative integers, compressed, behind their number and the bytes that the largest needs.
+
+    All lowest bytes come first, then the next ones, which are often 0.
+    """
     x = x.astype(np.min_scalar_type(int(x.max(initial=0))))
-    return np.array([len(x), x.itemsize]).tobytes() + pa.compress(x.tobytes(), "zstd", asbytes=True)
+    planes = x.view(np.uint8).reshape(len(x), x.itemsize).T
+    return np.array([len(x), x.itemsize]).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
     n, size = np.frombuffer(data, np.int64, 2).tolist()
-    return np.frombuffer(pa.decompress(data[16:], n * size, "zstd"), f"u{size}").astype(np.int64)
+    planes = np.frombuffer(pa.decompress(data[16:], n * size, "zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(f"u{size}").reshape(n).astype(np.int64)
+
+
+def _frequent_first(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, the most frequent first, and where each item's stands among them: mostly small numbers."""
+    values, at, times = np.unique(x, return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    return values[order], _places(order)[at]
+
+
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each item stands in ``order``."""
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return place
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -161,7 +182,7 @@ def _ddl(schema: pa.Schema) -> str:
 PIECE = _schema("piece n_tokens n_learnt", "ids learn sizes words tokens")
 WORDS = _schema("piece class", "words counts preceded preceding")
 ROOT = _schema("piece class known customers", "counts kept", "kept_total")
-FOLLOWERS = _schema("piece class n", "last runs second word doc words base ids sizes known_tokens base_logs")
+FOLLOWERS = _schema("piece class n", "tokens doc words levels ids sizes known_tokens base_logs")
 SUMS = _schema("piece n", "doc sums ids sizes known_tokens base_logs")
 SCORES = _schema("doc_id n_tokens n_known train_tokens", doubles="base_score score")
 
@@ -172,7 +193,7 @@ def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def piece() -> pa.RecordBatch:
         ids, learn, token, sizes = (np.concatenate(x) for x in zip(*held))
-        words, at = np.unique(token, return_inverse=True)
+        words, at = _frequent_first(token)
         learnt = int(sizes[learn].sum())
         row = (part << 32 | made, len(token), learnt, ids.tobytes(), np.packbits(learn).tobytes(),
                sizes.astype(np.uint32).tobytes(), words.tobytes(), _packed(at))
@@ -190,11 +211,13 @@ def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _piece(row: dict) -> tuple[np.ndarray, ...]:
-    """Document ids, which of them are learnt, their sizes, the words, and each token's word."""
+    """Document ids, which of them are learnt, their sizes, the words in order, and each token's word."""
     ids = np.frombuffer(row["ids"], np.int64)
     learn = np.unpackbits(np.frombuffer(row["learn"], np.uint8), count=len(ids)).astype(bool)
     sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
-    return ids, learn, sizes, np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"])
+    words = np.frombuffer(row["words"], np.uint64)
+    order = np.argsort(words)
+    return ids, learn, sizes, words[order], _places(order)[_unpacked(row["tokens"])]
 
 
 def _cuts(words: np.ndarray, classes: int) -> np.ndarray:
@@ -208,7 +231,7 @@ def root_restaurant(table: pa.Table) -> pa.Table:
     words, at = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
     counts = np.bincount(at, np.concatenate([_unpacked(r["counts"]) for r in rows]), len(words)).astype(np.int64)
     times = np.concatenate([_unpacked(r["preceded"]) for r in rows])
-    pairs = np.unique(np.repeat(at, times) << 32 | np.concatenate([np.frombuffer(r["preceding"], np.uint32) for r in rows]).astype(np.int64))
+    pairs = np.unique(np.repeat(at, times) << 32 | np.concatenate([_unpacked(r["preceding"]) for r in rows]))
     customers = np.bincount(pairs >> 32, minlength=len(words))
     known = int((counts > 0).sum())
     root = Restaurants(np.zeros(len(words), np.int64), customers)
@@ -233,14 +256,16 @@ def followers_model(table: pa.Table) -> pa.Table:
     own = [r for r in rows if r["ids"] is not None]
     if own:  # what a piece knows of its documents passes through
         return _table([(r["piece"], 0, None, None, r["ids"], r["sizes"], r["known_tokens"], r["base_logs"]) for r in own], SUMS)
-    last = np.concatenate([np.repeat(np.frombuffer(r["last"], np.uint32), np.frombuffer(r["runs"], np.uint32)) for r in rows]).astype(np.int64)
-    second = np.concatenate([np.frombuffer(r["words"], np.uint32)[_unpacked(r["second"])] for r in rows]).astype(np.int64)
-    at = [_unpacked(r["word"]) for r in rows]
-    word = np.concatenate([np.frombuffer(r["words"], np.uint32)[a] for r, a in zip(rows, at)]).astype(np.int64)
-    base = np.concatenate([np.frombuffer(r["base"], np.float32)[a] for r, a in zip(rows, at)])
-    doc = np.concatenate([_unpacked(r["doc"]) for r in rows])
-    del at
-    lasts, last = np.unique(last, return_inverse=True)
+    last, second, word, base = [], [], [], []
+    for r in rows:
+        at = _unpacked(r["tokens"]).reshape(3, -1)
+        for held, x in zip((last, second, word), np.frombuffer(r["words"], np.uint32)[at]):
+            held.append(x)
+        base.append((10 ** (_unpacked(r["levels"]) / -LEVELS))[at[2]].astype(np.float32))
+    last, second, word = (np.concatenate(x).astype(np.int64) for x in (last, second, word))
+    base = np.concatenate(base)
+    doc = np.concatenate([np.cumsum(_unpacked(r["doc"])) for r in rows])  # twice the document's place, and whether it is learnt
+    last = np.unique(last, return_inverse=True)[1]
     dishes, one, dish = np.unique(last << 32 | word, return_index=True, return_inverse=True)
     base = base[one].astype(float)
     kinds, of_kind = np.unique(dish << 32 | second, return_inverse=True)
@@ -283,7 +308,7 @@ def score(docs: DataFrame) -> DataFrame:
             preceded = np.bincount(pairs >> 32, minlength=len(words)).astype(np.uint32)
             preceding, to = (pairs & 0xFFFFFFFF).astype(np.uint32), np.concatenate([[0], np.cumsum(preceded, dtype=np.int64)])
             cuts = _cuts(words, classes)
-            yield _table([(row["piece"], c, words[a:b].tobytes(), _packed(counts[a:b]), _packed(preceded[a:b]), preceding[to[a] : to[b]].tobytes())
+            yield _table([(row["piece"], c, words[a:b].tobytes(), _packed(counts[a:b]), _packed(preceded[a:b]), _packed(preceding[to[a] : to[b]]))
                           for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], WORDS).combine_chunks().to_batches()[0]
 
     root = stored(pieces.mapInArrow(tidy(send_words), _ddl(WORDS)).groupBy("class").applyInArrow(tidy(root_restaurant), _ddl(ROOT)), "corpus_words")
@@ -299,25 +324,24 @@ def score(docs: DataFrame) -> DataFrame:
         ids, learn, sizes, words, token = _piece(row)
         found = sorted(found.to_pylist(), key=lambda r: r["class"])
         counts = np.concatenate([_unpacked(r["counts"]) for r in found])
-        base = ((np.concatenate([np.frombuffer(r["kept"], np.float32) for r in found]) + unseen) / (STRENGTH + customers)).astype(np.float32)
+        base = ((np.concatenate([np.frombuffer(r["kept"], np.float32) for r in found]) + unseen) / (STRENGTH + customers))
+        levels = np.round(-LEVELS * np.log10(base)).astype(np.int64)
         doc = np.repeat(np.arange(len(ids)), sizes)
         known = np.bincount(doc, counts[token] > 0, len(ids))
         logs = np.bincount(doc, np.log10(counts + 1)[token], len(ids)) - sizes * np.log10(train_tokens + vocabulary + 1)
-        out = [(row["piece"], -1 - row["piece"], 0, *[None] * 7, row["ids"], row["sizes"], known.tobytes(), logs.tobytes())]
+        out = [(row["piece"], -1 - row["piece"], 0, *[None] * 4, row["ids"], row["sizes"], known.tobytes(), logs.tobytes())]
         last, second = before(token, sizes, int(np.searchsorted(words, END)))
         parts = (1 + counts // (CLASS_TOKENS // 4)).astype(np.uint64)[last]  # frequent words are divided
         kind = (mix(words[last] + words[second] % parts) % np.uint64(classes)).astype(np.int64)
-        order = np.lexsort((last, kind))
+        order = np.argsort(kind.astype(np.min_scalar_type(classes)), kind="stable")
         short = (words >> _HALF).astype(np.uint32)
         doc = doc * 2 + learn[doc]
         cuts = np.searchsorted(kind[order], np.arange(classes + 1))
         for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 here = order[a:b]
-                new = np.flatnonzero(np.append(True, np.diff(last[here]) != 0))
-                own, at = np.unique(np.concatenate([token[here], second[here]]), return_inverse=True)
-                out.append((row["piece"], c, b - a, short[last[here[new]]].tobytes(), np.diff(np.append(new, b - a)).astype(np.uint32).tobytes(),
-                            _packed(at[b - a :]), _packed(at[: b - a]), _packed(doc[here]), short[own].tobytes(), base[own].tobytes(), *[None] * 4))
+                own, at = _frequent_first(np.concatenate([last[here], second[here], token[here]]))
+                out.append((row["piece"], c, b - a, _packed(at), _packed(np.diff(doc[here], prepend=0)), short[own].tobytes(), _packed(levels[own]), *[None] * 4))
         return _table(out, FOLLOWERS)
 
     def gather(table: pa.Table) -> pa.Table:
