@@ -33,11 +33,12 @@ from kenshin.llm.staging import in_small_batches, stored, tidy
 CLASS_TOKENS, PIECE_TOKENS = 2_500_000, 2_500_000
 SWEEPS, AVERAGED, TURNS = 5, 3, 4
 STRENGTH = 0.5
-#: Steps in which the corpus restaurant's chances are sent, for each power of ten.
-LEVELS = 1000
+#: Steps in which the corpus restaurant's customers, and its chances within a power of ten, are sent.
+LEVELS = 200
+#: Bits of a word that count it among the different ones before another.
+SKETCH_BITS = 16
 #: Follows every text, and stands for the words before its first.
 END = np.uint64(0x5DEECE66D1234567)
-_HALF = np.uint64(32)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -226,13 +227,17 @@ def _cuts(words: np.ndarray, classes: int) -> np.ndarray:
 
 
 def root_restaurant(table: pa.Table) -> pa.Table:
-    """Count a class of words, and seat each at the corpus restaurant once for every different word before it."""
+    """Count a class of words, and seat each at the corpus restaurant once for every different word before it.
+
+    Those are counted by a sketch: a word's size in it has a bound, however large the corpus is.
+    """
     rows = table.to_pylist()
     words, at = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), return_inverse=True)
     counts = np.bincount(at, np.concatenate([_unpacked(r["counts"]) for r in rows]), len(words)).astype(np.int64)
     times = np.concatenate([_unpacked(r["preceded"]) for r in rows])
     pairs = np.unique(np.repeat(at, times) << 32 | np.concatenate([_unpacked(r["preceding"]) for r in rows]))
-    customers = np.bincount(pairs >> 32, minlength=len(words))
+    free = 1 - np.bincount(pairs >> 32, minlength=len(words)) / (1 << SKETCH_BITS)
+    customers = np.round(-np.log(np.maximum(free, 2.0**-SKETCH_BITS)) * (1 << SKETCH_BITS)).astype(np.int64)
     known = int((counts > 0).sum())
     root = Restaurants(np.zeros(len(words), np.int64), customers)
     kept = np.zeros(len(words))
@@ -241,12 +246,13 @@ def root_restaurant(table: pa.Table) -> pa.Table:
         root.reseat(np.full(len(words), 1 / (known + 1)), rng)
         if sweep >= SWEEPS - AVERAGED:
             kept += (customers - root.discount * root.tables) / AVERAGED
+    kept = np.round(kept * LEVELS).astype(np.int64)
     out, start = [], 0
     for i, r in enumerate(rows):
         mine = at[start : start + len(r["words"]) // 8]
         start += len(mine)
         totals = (known, int(customers.sum())) if i == 0 else (0, 0)
-        out.append((r["piece"], r["class"], *totals, _packed(counts[mine]), kept[mine].astype(np.float32).tobytes(), kept.sum() if i == 0 else 0.0))
+        out.append((r["piece"], r["class"], *totals, _packed(counts[mine]), _packed(kept[mine]), float(kept.sum()) / LEVELS if i == 0 else 0.0))
     return _table(out, ROOT)
 
 
@@ -259,7 +265,7 @@ def followers_model(table: pa.Table) -> pa.Table:
     last, second, word, base = [], [], [], []
     for r in rows:
         at = _unpacked(r["tokens"]).reshape(3, -1)
-        for held, x in zip((last, second, word), np.frombuffer(r["words"], np.uint32)[at]):
+        for held, x in zip((last, second, word), _unpacked(r["words"])[at]):
             held.append(x)
         base.append((10 ** (_unpacked(r["levels"]) / -LEVELS))[at[2]].astype(np.float32))
     last, second, word = (np.concatenate(x).astype(np.int64) for x in (last, second, word))
@@ -304,7 +310,7 @@ def score(docs: DataFrame) -> DataFrame:
             last, _ = before(token, sizes, int(np.searchsorted(words, END)))
             learnt = np.repeat(learn, sizes)
             counts = np.bincount(token[learnt], minlength=len(words)).astype(np.uint32)
-            pairs = np.unique(token[learnt] << 32 | (words >> _HALF).astype(np.int64)[last[learnt]])
+            pairs = np.unique(token[learnt] << 32 | (words >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)[last[learnt]])
             preceded = np.bincount(pairs >> 32, minlength=len(words)).astype(np.uint32)
             preceding, to = (pairs & 0xFFFFFFFF).astype(np.uint32), np.concatenate([[0], np.cumsum(preceded, dtype=np.int64)])
             cuts = _cuts(words, classes)
@@ -324,7 +330,7 @@ def score(docs: DataFrame) -> DataFrame:
         ids, learn, sizes, words, token = _piece(row)
         found = sorted(found.to_pylist(), key=lambda r: r["class"])
         counts = np.concatenate([_unpacked(r["counts"]) for r in found])
-        base = ((np.concatenate([np.frombuffer(r["kept"], np.float32) for r in found]) + unseen) / (STRENGTH + customers))
+        base = ((np.concatenate([_unpacked(r["kept"]) / LEVELS for r in found]) + unseen) / (STRENGTH + customers))
         levels = np.round(-LEVELS * np.log10(base)).astype(np.int64)
         doc = np.repeat(np.arange(len(ids)), sizes)
         known = np.bincount(doc, counts[token] > 0, len(ids))
@@ -334,14 +340,14 @@ def score(docs: DataFrame) -> DataFrame:
         parts = (1 + counts // (CLASS_TOKENS // 4)).astype(np.uint64)[last]  # frequent words are divided
         kind = (mix(words[last] + words[second] % parts) % np.uint64(classes)).astype(np.int64)
         order = np.argsort(kind.astype(np.min_scalar_type(classes)), kind="stable")
-        short = (words >> _HALF).astype(np.uint32)
+        short = (words >> np.uint64(40)).astype(np.int64)
         doc = doc * 2 + learn[doc]
         cuts = np.searchsorted(kind[order], np.arange(classes + 1))
         for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 here = order[a:b]
                 own, at = _frequent_first(np.concatenate([last[here], second[here], token[here]]))
-                out.append((row["piece"], c, b - a, _packed(at), _packed(np.diff(doc[here], prepend=0)), short[own].tobytes(), _packed(levels[own]), *[None] * 4))
+                out.append((row["piece"], c, b - a, _packed(at), _packed(np.diff(doc[here], prepend=0)), _packed(short[own]), _packed(levels[own]), *[None] * 4))
         return _table(out, FOLLOWERS)
 
     def gather(table: pa.Table) -> pa.Table:
