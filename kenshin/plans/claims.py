@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kenshin.functions.convert import parse_integer
 from kenshin.functions.text import blank, fold_digits, folder_of, strip_ws
 from kenshin.operators import render
 from kenshin.operators.lookups import oid_catalog
@@ -27,21 +28,30 @@ DEFAULT_CREATION_TIME = "20250401000000+0000"
 PATIENT_SKETCH_LG_K = 14
 
 
-def checked_checkup_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
-    """Distinct checkup claim rows with parsed amounts, reason and status."""
-    return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims", feed),
+# Columns that decide whether a claim is valid.
+CHECKUP_STATUS_COLUMNS = ["checkup_org_code", "insurer_no", "copayment_type_code", "claim_type_code", "commission_type_code",
+                          "total_points", "total_cost", "copayment_amount", "claim_amount"]
+GUIDANCE_STATUS_COLUMNS = ["guidance_org_code", "insurer_no", "guidance_level_code", "timing_code", "points_completed",
+                           "points_intended", "total_cost", "copayment_amount", "claim_amount"]
+
+
+def checked_checkup_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
+                           columns: list[str] | None = None) -> DataFrame:
+    """Distinct checkup claim rows with parsed amounts, reason and status; ``columns`` as in ``read_feed``."""
+    return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims", feed, columns),
                                 feed_keys(spark, data_dir, "checkup_claims", feed))
 
 
-def checked_guidance_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
-    """Distinct guidance claim rows with parsed values and status."""
-    return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims", feed),
+def checked_guidance_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
+                            columns: list[str] | None = None) -> DataFrame:
+    """Distinct guidance claim rows with parsed values and status; ``columns`` as in ``read_feed``."""
+    return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims", feed, columns),
                                  feed_keys(spark, data_dir, "guidance_claims", feed))
 
 
 def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per insurer: number of valid checkup claims, claim and cost totals."""
-    valid = checked_checkup_claims(spark, data_dir).filter(F.col("status") == "valid")
+    valid = checked_checkup_claims(spark, data_dir, columns=CHECKUP_STATUS_COLUMNS).filter(F.col("status") == "valid")
     return (
         valid.groupBy(strip_ws("insurer_no").alias("insurer_no"))
         .agg(
@@ -54,7 +64,7 @@ def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per checkup provider and month of receipt: valid claims and totals."""
-    valid = checked_checkup_claims(spark, data_dir).filter(F.col("status") == "valid")
+    valid = checked_checkup_claims(spark, data_dir, columns=[*CHECKUP_STATUS_COLUMNS, "received_at"]).filter(F.col("status") == "valid")
     return (
         valid.groupBy(
             strip_ws("checkup_org_code").alias("checkup_org_code"),
@@ -70,7 +80,9 @@ def provider_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose claim amount is not total cost minus copayment."""
-    df = checked_checkup_claims(spark, data_dir)
+    amounts = ["total_cost", "copayment_amount", "claim_amount"]
+    df = read_feed(spark, data_dir, "checkup_claims", columns=amounts).select(
+        "source_file", "line_no", "doc_id", *[parse_integer(c)[0].alias(f"{c}_value") for c in amounts])
     diff = F.col("claim_amount_value") - (F.col("total_cost_value") - F.col("copayment_amount_value"))
     return (
         df.filter(
@@ -194,7 +206,11 @@ def guidance_claim_documents(spark: SparkSession, data_dir: str, out_root: str |
 
 def guidance_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guidance provider and level: programmes and point totals."""
-    df = checked_guidance_claims(spark, data_dir)
+    points = ["points_completed", "points_intended"]
+    df = read_feed(spark, data_dir, "guidance_claims", columns=["guidance_org_code", "guidance_level_code", *points])
+    for c in points:
+        value, error = parse_integer(c)
+        df = df.withColumn(f"{c}_value", value).withColumn(f"{c}_error", error)
     unparsed = F.col("points_completed_error") | F.col("points_intended_error")
     return (
         df.groupBy(

@@ -48,5 +48,5 @@ def corrected_record_upsert(spark: SparkSession, data_dir: str, target_path: str
     Starts from the table at ``target_path`` when given; the merged table is
     stored as a new version in the run folder.
     """
-    rows = read_feed(spark, data_dir, "checkup_results")
+    rows = read_feed(spark, data_dir, "checkup_results", columns=KEPT)
     return upsert_batch(spark, target_path, rows, run_folder(spark, "corrected_record_upsert"))
