@@ -26,8 +26,9 @@ _TO_END = 1 << 30
 
 def csv_cells(line: Column) -> Column:
     """Cells of one CSV line, without their quotes."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_CELL), F.lit(1)), lambda c: F.when(
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_CELL), F.lit(1)), lambda c: F.when(
         c.startswith('"'), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def read_exchange_lines(spark: SparkSession, root: str, line_end: str = "\r\n") -> DataFrame:
@@ -48,7 +49,8 @@ def file_report(lines: DataFrame) -> DataFrame:
 
     ``status`` is the first that applies of ``broken_line``, ``no_name``,
     ``no_items``, ``no_count``, ``wrong_count`` and ``ok``.  A line that must be
-    there once counts as missing if several differ.
+    there once counts as missing if several differ.  Equal lines about a file and
+    all its persons' lines are counted first, by hash, so that no lines are sorted.
     """
     def only(kind: str, value: Column) -> Column:
         found = F.when(F.col("type") == kind, value)
@@ -56,20 +58,25 @@ def file_report(lines: DataFrame) -> DataFrame:
     status = (F.when(F.col("broken") > 0, "broken_line").when(F.col("name").isNull(), "no_name").when(F.col("items").isNull(), "no_items")
               .when(F.col("declared").isNull(), "no_count").when(F.col("declared") != F.col("persons"), "wrong_count").otherwise("ok"))
     first = F.get("cells", F.lit(0))
-    return lines.groupBy("path").agg(
+    about = F.when(F.col("type").isin(FILE_NAME, ITEM_NAMES, PERSON_COUNT), F.col("cells"))
+    counted = lines.groupBy("path", "type", "whole", about.alias("cells")).agg(F.count(F.lit(1)).alias("n"))
+    def total(of: Column) -> Column:
+        return F.sum(F.when(of, F.col("n")).otherwise(0))
+    return counted.groupBy("path").agg(
         only(FILE_NAME, first).alias("name"), only(ITEM_NAMES, F.col("cells")).alias("items"),
         only(PERSON_COUNT, strip_ws(first).try_cast("bigint")).alias("declared"),
-        F.count_if(F.col("type") == PERSON).alias("persons"), F.count_if(~F.col("whole")).alias("broken"),
+        total(F.col("type") == PERSON).alias("persons"), total(~F.col("whole")).alias("broken"),
     ).withColumn("status", status)
 
 
 def person_items(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per person and item whose cell isn't blank, of the files whose status is ``ok``."""
-    named = files.filter("status = 'ok'").select("path", "name", "items")
-    pairs = F.zip_with("items", F.slice("cells", 3, _TO_END), lambda i, v: F.struct(strip_ws(i).alias("item"), strip_ws(v).alias("value")))
+    named = files.filter("status = 'ok'").select("path", "name", F.transform("items", strip_ws).alias("items"))
     return lines.filter(F.col("type") == PERSON).join(named, "path").select(
+        "name", "cells", "items", F.slice("cells", 3, _TO_END).alias("values")).select(
         F.col("name").alias("source_file"), F.get("cells", F.lit(0)).try_cast("bigint").alias("line_no"),
-        strip_ws(F.get("cells", F.lit(1))).alias("patient_mrn"), F.inline(pairs)).filter("item <> '' AND value <> ''")
+        strip_ws(F.get("cells", F.lit(1))).alias("patient_mrn"), F.inline(F.arrays_zip("items", "values")).alias("item", "value")
+    ).withColumn("value", strip_ws("value")).filter("item <> '' AND value <> ''")
 
 
 def import_exchange_files(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
