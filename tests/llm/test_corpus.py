@@ -352,6 +352,16 @@ def test_every_candidate_of_a_small_table_is_found(spark):
         assert nearest.nearest(table, table.filter("vec_id = 0"), 40).count() == size - 1
 
 
+def test_nearest_vectors_are_exact_at_every_size(spark):
+    rng = np.random.default_rng(5)
+    for size in (300, 6000):
+        x = rng.standard_normal((size, 24)) * rng.uniform(0.2, 3, (size, 1))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r.rank): r.vec_id for r in nearest.nearest(table, table.filter("vec_id < 10"), 20).collect()}
+        want = {(q, rank): int(i) for q in range(10) for rank, i in enumerate([i for i in np.argsort(-(x @ x[q])) if i != q][:20], 1)}
+        assert got == want
+
+
 def test_symbols_beyond_sixteen_bits_are_no_letters(spark, docs):
     found = spark.createDataFrame([(1, "\U0001f600\U0001f680"), (2, "\U00020000")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language.identify(found, language.fit(docs)).collect()}
