@@ -209,6 +209,28 @@ def test_packing(docs, texts):
     assert len(at) <= -(-sum(r.length for r in rows) // size) + 1
 
 
+def test_token_ids_do_not_depend_on_the_word_table(monkeypatch):
+    table = packing.IdTable(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    monkeypatch.setattr(packing, "TABLE_SIZE", 40)  # filled many times
+    # Made up for the test: marks that join punctuation, contractions, control strings, white space of all kinds.
+    texts = ["It's. IT'S, x's... <|endoftext|>. <|EndOfText|>!", "été. a\u0958. \u0130. \u0131, e\u0301.", "\n\n a\tb\r\nc\u3000d\u00a0e ", "", None,
+             "a1. 1a, _x_. x_% \ufb01. \u00aa.", "\u4e2d\u6587\uff0c\u6d4b. a\x00b\x1cc\x85d."]
+    texts += [" ".join(f"word{chr(97 + i % 26)}{chr(97 + j)}." for j in range(15)) for i in range(30)]
+    want = [np.array(table.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert table.ids(pa.array(texts)) == want
+    assert [table.ids(pa.array([t], pa.string()))[0] for t in texts] == want
+
+
+def test_frequent_words_stay_known_when_the_word_table_is_full(monkeypatch):
+    table = packing.IdTable(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    monkeypatch.setattr(packing, "TABLE_SIZE", 8)
+    tokenised, tokenise = [], table._tokenise
+    monkeypatch.setattr(table, "_tokenise", lambda words: (tokenised.extend(words), tokenise(words)))
+    for i in range(20):
+        table.ids(pa.array([f"été once{i}"]))
+    assert tokenised.count("été") == 1 and len(tokenised) == 21
+
+
 def test_bin_completion_beats_best_fit():
     counts = np.zeros(11, np.int64)
     counts[[6, 5, 3, 2]] = [2, 2, 2, 4]  # best fit opens four sequences of ten, three are full
