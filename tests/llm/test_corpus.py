@@ -333,6 +333,24 @@ def test_divided_followers_leave_counts_alone(docs, texts, monkeypatch):
         assert r.base_score == pytest.approx(whole[r.doc_id].base_score) and r.score < 0
 
 
+def test_followers_take_little_memory_per_token():
+    rng, n, rows = np.random.default_rng(0), 400_000, []
+    for piece in range(8):
+        at = np.minimum(rng.zipf(1.3, 3 * n // 8), 30_000) - 1
+        doc = np.arange(n // 8) // 200 * 2 + 1
+        packed = [pitman_yor._packed(x) for x in (at, np.diff(doc, prepend=0), np.arange(30_000), np.arange(30_000) % 900)]
+        rows.append((piece, 0, n // 8, packed[0], packed[1], packed[2], packed[3], *[None] * 4))
+    table = pitman_yor._table(rows, pitman_yor.FOLLOWERS)
+    tracemalloc.start()
+    try:
+        got = pitman_yor.followers_model(table).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [r["n"] for r in got] == [250] * 8
+    assert peak < 75 * n
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((600, 16)).round(3)
