@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kenshin.functions.text import strip_ws
 
-# Columns kept for the current version of a claim document.
+# What makes a version of a claim document the current one: the largest values, compared in this order.
+ORDER = ["received_at", "source_file", "line_no"]
+# Columns kept for the current version.
 KEPT = ["source_file", "line_no", "received_at", "claim_amount", "insurer_no"]
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,12 +32,12 @@ def current_versions(rows: DataFrame) -> DataFrame:
     """Per trimmed doc_id: the current version and the number of distinct rows.
 
     Works on batch and streaming inputs alike.  ``rows`` must already hold one
-    row per ``(source_file, line_no)``.
+    row per ``(source_file, line_no)``.  A version is compared and kept as one
+    value, so the shuffle and the state hold each column once.
     """
     keyed = rows.withColumn("doc_key", strip_ws("doc_id")).filter(F.col("doc_key") != "")
-    order = F.struct("received_at", "source_file", "line_no")
     return keyed.groupBy("doc_key").agg(
-        F.max_by(F.struct(*KEPT), order).alias("v"),
+        F.max(F.struct(*dict.fromkeys([*ORDER, *KEPT]))).alias("v"),
         F.count(F.lit(1)).alias("versions"),
     ).select("doc_key", *[F.col(f"v.{c}").alias(c) for c in KEPT], "versions")
 

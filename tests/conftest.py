@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 from pathlib import Path
 
@@ -81,3 +82,9 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def shuffled_columns(df) -> list[list[str]]:
+    """The columns that each shuffle of the plan of ``df`` moves."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"([^ ,]+)#\d+", columns) for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]

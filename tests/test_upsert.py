@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import shuffled_columns
 from kenshin.streaming import ingest, upsert
 
 
@@ -52,3 +53,19 @@ def test_stream_versions_logic_on_batch(spark):
     claims = _rows(spark).withColumnRenamed("height_cm", "claim_amount").withColumnRenamed("weight_kg", "insurer_no")
     got = {r["doc_key"]: (r["line_no"], r["versions"]) for r in ingest.current_versions(claims).collect()}
     assert got == {"K1": (1, 2), "K2": (4, 2), "K3": (2, 2)}
+
+
+def test_stream_versions_without_times_or_places(spark):
+    d = dt.datetime(2024, 5, 1)
+    # Invented rows: null arrival times, files and lines come before all others.
+    data = [("K1", None, None, None, "1", "9"), ("K1", "a.csv", 1, None, "2", None), ("K2", None, 7, d, None, "8"),
+            ("K2", None, None, d, "3", "8"), ("K3", None, None, None, None, None), (None, "a.csv", 2, d, "4", "7"), (" ", "a.csv", 3, d, "5", "7")]
+    rows = spark.createDataFrame(data, "doc_id string, source_file string, line_no bigint, received_at timestamp, claim_amount string, insurer_no string")
+    assert _as_set(ingest.current_versions(rows)) == {
+        ("K1", "a.csv", 1, None, "2", None, 2), ("K2", None, 7, d, None, "8", 2), ("K3", None, None, None, None, None, 1)}
+
+
+def test_stream_versions_shuffle_each_column_once(spark):
+    claims = _rows(spark).withColumnRenamed("height_cm", "claim_amount").withColumnRenamed("weight_kg", "insurer_no")
+    (columns,) = shuffled_columns(ingest.current_versions(claims))
+    assert len(columns) == 3, columns  # the id, its current version, and the number of versions
