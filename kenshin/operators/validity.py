Look up repeated claim ids after the cells are checked

Symptom: settlement_summary_totals shuffled nearly all columns of every claim twice, once to remove copies and once more to look up repeated ids.
Evidence: on 0.08 GB of tables, looking up repeated ids shuffled 74 MB of claims, mostly text of codes and amounts that only decides whether a claim is valid.
Fix: check codes and parse amounts before the lookup, so claims take along three numbers and a reason instead of nine cells. Jobs that render documents from the cells keep their order, as they would shuffle both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1091 s, shuffle 4.22 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 353 -> 504 MB; at 6 GB of input CPU 5557 -> 4182 s, shuffle 27.60 -> 20.98 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1288 -> 1086 s, shuffle 4.21 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 353 -> 504 MB.

@@ -3,6 +3,11 @@
 Each ``*_status`` function adds parsed values, a ``reason`` (the first failing
 check, null when valid) and ``status`` ('valid' or 'invalid').  Inputs are
 distinct feed rows with ``doc_key`` (see ``sources.tables.read_feed``).
+
+Looking up repeated ids shuffles the rows.  It comes after all other checks, so
+that rows take along values and a reason instead of the cells these depend on.
+Only where documents are rendered from the cells (``with_cells``), it comes first:
+the values would be shuffled on top of them.
 """
 
 from __future__ import annotations
@@ -32,9 +37,9 @@ def with_doc_rows(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     return df.join(repeated, on="doc_key", how="left").withColumn("doc_rows", F.coalesce("doc_rows", F.lit(1)))
 
 
-def id_reason(doc_key: Column, doc_rows: Column) -> tuple[Column, Column]:
-    """``(duplicate, bad_id)`` flags of a trimmed document id."""
-    return doc_rows >= 2, (doc_key == "") | unsafe_id(doc_key)
+def bad_id(doc_key: Column) -> Column:
+    """True when a trimmed document id is blank or cannot be used as a file name."""
+    return (doc_key == "") | unsafe_id(doc_key)
 
 
 def _in_range(v: Column, lo: int, hi: int) -> Column:
@@ -45,18 +50,25 @@ def _t(name: str) -> Column:
     return strip_ws(F.col(name))
 
 
-def checkup_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def _with_status(df: DataFrame) -> DataFrame:
+    """Put a repeated id before the other reasons, and add ``status``."""
+    return df.withColumn("reason", F.when(F.col("doc_rows") >= 2, "duplicate").otherwise(F.col("reason"))).withColumn(
+        "status", F.when(F.col("reason").isNull(), "valid").otherwise("invalid")
+    )
+
+
+def checkup_claim_status(df: DataFrame, keys: DataFrame | None = None, with_cells: bool = False) -> DataFrame:
     """Checks of a checkup settlement row.
 
     Order of reasons: duplicate, bad_id, bad_code, bad_amount.
     """
-    df = with_doc_rows(df, keys)
+    if with_cells:
+        df = with_doc_rows(df, keys)
     amounts = {}
     for c in ["total_cost", "copayment_amount", "claim_amount", "total_points"]:
         v, e = parse_integer(c)
         amounts[c] = v
         df = df.withColumn(f"{c}_value", v).withColumn(f"{c}_error", e)
-    dup, bad_id = id_reason(F.col("doc_key"), F.col("doc_rows"))
     commission = _t("commission_type_code")
     bad_code = ~(
         _t("insurer_no").rlike(r"^[0-9]{1,8}$")
@@ -72,18 +84,14 @@ def checkup_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataFr
         & _in_range(F.col("claim_amount_value"), 0, MAX_AMOUNT)
         & ((_t("total_points") == "") | _in_range(tp, 0, MAX_POINTS))
     )
-    reason = (
-        F.when(dup, "duplicate").when(bad_id, "bad_id").when(bad_code, "bad_code")
-        .when(bad_amount, "bad_amount")
-    )
-    return df.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("invalid")
-    )
+    df = df.withColumn("reason", F.when(bad_id(F.col("doc_key")), "bad_id").when(bad_code, "bad_code").when(bad_amount, "bad_amount"))
+    return _with_status(df if with_cells else with_doc_rows(df, keys))
 
 
-def guidance_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def guidance_claim_status(df: DataFrame, keys: DataFrame | None = None, with_cells: bool = False) -> DataFrame:
     """Checks of a guidance settlement row; blank completed points count as 0."""
-    df = with_doc_rows(df, keys)
+    if with_cells:
+        df = with_doc_rows(df, keys)
     for c in ["total_cost", "copayment_amount", "claim_amount", "points_intended", "points_completed"]:
         v, e = parse_integer(c)
         df = df.withColumn(f"{c}_value", v).withColumn(f"{c}_error", e)
@@ -91,7 +99,6 @@ def guidance_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataF
         "points_completed_value",
         F.when(_t("points_completed") == "", F.lit(0).cast("bigint")).otherwise(F.col("points_completed_value")),
     )
-    dup, bad_id = id_reason(F.col("doc_key"), F.col("doc_rows"))
     bad_code = ~(
         _t("insurer_no").rlike(r"^[0-9]{1,8}$")
         & _t("guidance_org_code").rlike(r"^[0-9]{10}$")
@@ -105,10 +112,5 @@ def guidance_claim_status(df: DataFrame, keys: DataFrame | None = None) -> DataF
         & _in_range(F.col("copayment_amount_value"), 0, MAX_AMOUNT)
         & _in_range(F.col("claim_amount_value"), 0, MAX_AMOUNT)
     )
-    reason = (
-        F.when(dup, "duplicate").when(bad_id, "bad_id").when(bad_code, "bad_code")
-        .when(bad_amount, "bad_amount")
-    )
-    return df.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("invalid")
-    )
+    df = df.withColumn("reason", F.when(bad_id(F.col("doc_key")), "bad_id").when(bad_code, "bad_code").when(bad_amount, "bad_amount"))
+    return _with_status(df if with_cells else with_doc_rows(df, keys))

@@ -36,17 +36,20 @@ GUIDANCE_STATUS_COLUMNS = ["guidance_org_code", "insurer_no", "guidance_level_co
 
 
 def checked_checkup_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
-                           columns: list[str] | None = None) -> DataFrame:
-    """Distinct checkup claim rows with parsed amounts, reason and status; ``columns`` as in ``read_feed``."""
+                           columns: list[str] | None = None, with_cells: bool = False) -> DataFrame:
+    """Distinct checkup claim rows with parsed amounts, reason and status.
+
+    ``columns`` as in ``read_feed``, ``with_cells`` as in ``operators.validity``.
+    """
     return checkup_claim_status(read_feed(spark, data_dir, "checkup_claims", feed, columns),
-                                feed_keys(spark, data_dir, "checkup_claims", feed))
+                                feed_keys(spark, data_dir, "checkup_claims", feed), with_cells)
 
 
 def checked_guidance_claims(spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
-                            columns: list[str] | None = None) -> DataFrame:
-    """Distinct guidance claim rows with parsed values and status; ``columns`` as in ``read_feed``."""
+                            columns: list[str] | None = None, with_cells: bool = False) -> DataFrame:
+    """Distinct guidance claim rows with parsed values and status; arguments as for checkup claims."""
     return guidance_claim_status(read_feed(spark, data_dir, "guidance_claims", feed, columns),
-                                 feed_keys(spark, data_dir, "guidance_claims", feed))
+                                 feed_keys(spark, data_dir, "guidance_claims", feed), with_cells)
 
 
 def insurer_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def checkup_claim_frame(spark: SparkSession, data_dir: str, feed: DataFrame | No
                         with_xml: bool = True) -> DataFrame:
     """One cc08 document per distinct checkup claim row, with status and reason."""
     cat = oid_catalog(spark, data_dir) if with_xml else None
-    df = render_checkup_claims(checked_checkup_claims(spark, data_dir, feed), cat)
+    df = render_checkup_claims(checked_checkup_claims(spark, data_dir, feed, with_cells=with_xml), cat)
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "status", "reason",
         F.col("claim_amount_value").alias("claim_amount"), "xml",
@@ -188,7 +191,7 @@ def guidance_claim_frame(spark: SparkSession, data_dir: str,
                          with_xml: bool = True) -> DataFrame:
     """One gc08 document per distinct guidance claim row, with status."""
     cat = oid_catalog(spark, data_dir) if with_xml else None
-    df = render_guidance_claims(checked_guidance_claims(spark, data_dir, feed), cat, creation_time)
+    df = render_guidance_claims(checked_guidance_claims(spark, data_dir, feed, with_cells=with_xml), cat, creation_time)
     return df.select(
         "doc_id", "source_file", "line_no", "submission_id", "file_name", "document_root", "status",
         F.col("points_completed_value").try_cast("int").alias("points_completed"),

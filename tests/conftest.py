@@ -85,6 +85,12 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> None:
 
 
 def shuffled_columns(df) -> list[list[str]]:
-    """The columns that each shuffle of the plan of ``df`` moves."""
-    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    """The columns that each shuffle of ``df`` moves, planned as for tables too large to broadcast."""
+    conf, limit = df.sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    before = conf.get(limit)
+    conf.set(limit, "-1")
+    try:
+        plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        conf.set(limit, before)
     return [re.findall(r"([^ ,]+)#\d+", columns) for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
