@@ -7,8 +7,9 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from conftest import assert_matches_sql
+from conftest import assert_matches_sql, shuffled_columns
 from kenshin.plans import claims, documents, results
+from kenshin.sources.tables import FEED_COLUMNS
 
 CASES = [
     (lambda s, d: results.checkup_result_frame(s, d, with_xml=False).drop("xml"), results.CHECKUP_RESULT_FIELDS_SQL),
@@ -62,3 +63,23 @@ def test_quarantined_rows_are_kept_whole(spark, sf01, tmp_path):
     for kind in ("hc08", "hg08", "cc08", "gc08"):
         rows = spark.read.parquet(str(tmp_path / "q" / kind))
         assert rows.count() == sum(r["rows"] for r in found if r["kind"] == kind) and "patient_mrn" in rows.columns
+
+
+@pytest.mark.parametrize("with_xml", [False, True])
+@pytest.mark.parametrize("table,frame", [("checkup_results", results.checkup_result_frame), ("guidance_records", results.guidance_record_frame)])
+def test_status_of_odd_rows(spark, sf001, table, frame, with_xml):
+    # Invented rows: missing, blank, repeated and unsafe ids, a missing place, a copy, and cells that are missing or no date.
+    rows = [("A", "f", 1, "20240401", "valid"), ("A", "f", 1, "20240401", "valid"), ("B", "f", 2, "20240401", "invalid"), ("B", None, None, "20240401", "invalid"),
+            ("", "f", 3, "20240401", "invalid"), ("a/b", "f", 4, "20240401", "invalid"), (None, "f", 5, "20240401", "invalid"),
+            ("C", None, None, "20240401", "valid"), ("D", "f", 6, "no date", "invalid")]
+    plain = {"patient_gender_csv": "'1'", "patient_birth_date": "'19700101'", "received_at": "timestamp '2024-05-01'"}
+    feed = spark.createDataFrame(rows, "doc_id string, source_file string, line_no bigint, doc_creation_date string, want string")
+    feed = feed.selectExpr(*[c if c in feed.columns else f"{plain.get(c, repr(''))} AS {c}" for c in FEED_COLUMNS[table]])
+    got = {(r.doc_id, r.line_no): r.status for r in frame(spark, sf001, feed, with_xml).collect()}
+    assert got == {(r[0], r[2]): r[4] for r in rows}
+
+
+@pytest.mark.parametrize("frame,flag", [(results.checkup_result_frame, "mapped"), (results.guidance_record_frame, "conv_failed")])
+def test_looking_up_repeated_ids_shuffles_no_cells(spark, sf001, frame, flag):
+    moved = shuffled_columns(frame(spark, sf001, with_xml=False).select("source_file", "line_no", "file_name", "status"))
+    assert {"doc_key", "source_file", "line_no", flag} in map(set, moved), moved
